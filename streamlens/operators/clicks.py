@@ -53,15 +53,17 @@ PERIOD_COLUMNS = ("year_month_day_hour", "year_month_day", "year_month")
 FLAG_COLUMNS = ("is_new", "is_hour_new", "is_day_new", "is_month_new")
 
 
-def json_integer(raw: Column, text: Column, field: str) -> Column:
-    """An envelope integer: a JSON integer number or a string of digits.
+def json_integer(raw: Column, text: Column, field: str, bits: int = 64) -> Column:
+    """An integer field of a JSON object: a JSON integer number or a string of digits.
 
     ``text`` is the field read as text. Digits are accepted whether quoted or
-    not. A leading '-' is accepted only from a JSON number, which the typed
-    read of the same field tells apart from a quoted string.
+    not. A leading '-' is accepted only from a JSON number, which a typed
+    read of the same field tells apart from a quoted string; that second
+    read runs only for the rare negative candidates.
     """
-    typed = F.from_json(raw, T.StructType([T.StructField(field, T.LongType())]))[field]
-    return (F.when(text.rlike(DIGITS_PATTERN), text.try_cast("bigint"))
+    spark_type = T.LongType() if bits == 64 else T.IntegerType()
+    typed = F.from_json(raw, T.StructType([T.StructField(field, spark_type)]))[field]
+    return (F.when(text.rlike(DIGITS_PATTERN), text.try_cast(spark_type.simpleString()))
              .when(text.rlike(r"^-[0-9]+$"), typed))
 
 
