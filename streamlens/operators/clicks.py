@@ -92,26 +92,40 @@ def distinct_records(records: DataFrame, key: Sequence[str] = TOPIC_KEY) -> Data
     return records.dropDuplicates(list(key))
 
 
-def decode_clicks(records: DataFrame) -> DataFrame:
-    """Distinct topic records decoded, with ``record_time`` and ``is_valid``.
+def decode_clicks(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct topic records decoded, with ``columns`` and ``is_valid``.
 
-    The decode runs before the de-duplication so that only the fields a
-    caller keeps travel through the shuffle that removes copies.
+    Re-landed copies are whole-row repeats, so grouping on the topic key
+    and the requested columns removes them. The decode runs first so that
+    only those columns travel through the shuffle.
+    """
+    return _distinct_decoded(records, list(columns or DECODED_COLUMNS))
+
+
+def _distinct_decoded(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Decoded, de-duplicated records with ``columns`` and ``is_valid``.
+
+    Every kept column is a grouping key and ``is_valid`` the only aggregate,
+    a boolean: the de-duplication stays a hash aggregate, and a filter on
+    ``is_valid`` stays above it instead of being pushed, together with the
+    JSON decode it depends on, below an exchange that spreads the input.
     """
     staged = records.withColumnRenamed("timestamp", "record_time")
     decoded = decode_envelopes(staged)
-    return distinct_records(decoded)
+    keys = list(dict.fromkeys([*TOPIC_KEY, *[c for c in columns if c != "is_valid"]]))
+    return decoded.groupBy(*keys).agg(F.max("is_valid").alias("is_valid"))
 
 
-def valid_clicks(records: DataFrame) -> DataFrame:
-    """The decoded clicks that are valid, with the columns of the click table."""
-    return decode_clicks(records).where("is_valid").select(*DECODED_COLUMNS)
+def valid_clicks(records: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct valid clicks with ``columns`` (default: the click table's columns)."""
+    columns = list(columns or DECODED_COLUMNS)
+    return _distinct_decoded(records, columns).where("is_valid").select(*columns)
 
 
 def rejected_clicks(records: DataFrame) -> DataFrame:
     """Distinct records that do not decode, for the quarantine table."""
-    return (decode_clicks(records).where(~F.col("is_valid"))
-            .select("topic", "partition", "offset", "record_time", "value"))
+    columns = ["topic", "partition", "offset", "record_time", "value"]
+    return _distinct_decoded(records, columns).where(~F.col("is_valid")).select(*columns)
 
 
 def encode_clicks(clicks: DataFrame) -> DataFrame:
@@ -128,12 +142,11 @@ def encode_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def widen_clicks(clicks: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Add ``address`` (country, province, city joined, nulls skipped) and period labels."""
+    """Add period labels, and ``address`` (country, province, city joined, nulls skipped) when present."""
     labels = period_labels(F.col("timestamp"), tz)
-    return clicks.withColumns({
-        "address": F.concat_ws("", "country", "province", "city"),
-        **labels,
-    })
+    if {"country", "province", "city"} <= set(clicks.columns):
+        labels = {"address": F.concat_ws("", "country", "province", "city"), **labels}
+    return clicks.withColumns(labels)
 
 
 def visitor_flags(wide: DataFrame, order: Sequence[Column] | None = None,

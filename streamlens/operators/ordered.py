@@ -57,33 +57,47 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     agg = {"sum": F.sum, "max": F.max}[how]
     keys = list(keys)
     staged = df.withColumn(BUCKET, bucket).withColumn("_v", value)
+    inner = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     upto = 0 if inclusive else -1
-    inner = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
-    staged = staged.withColumn("_in", agg("_v").over(inner))
-    summary = staged.groupBy(*keys, BUCKET).agg(agg("_v").alias("_bucket_value"))
+    staged = staged.withColumns({
+        "_in": agg("_v").over(inner.rowsBetween(Window.unboundedPreceding, upto)),
+        "_bucket_value": agg("_v").over(inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "_rn": F.row_number().over(inner),
+    })
+    # One row per (key, bucket) carries the bucket's total to the buckets after it.
     outer = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, BUCKET, agg("_bucket_value").over(outer).alias("_before"))
+    summary = (staged.where(F.col("_rn") == 1)
+               .select(*keys, BUCKET, agg("_bucket_value").over(outer).alias("_before")))
     joined = _join_back(staged, summary, keys)
     if how == "sum":
         result = F.when(F.col("_in").isNull() & F.col("_before").isNull(), F.lit(None)).otherwise(
             F.coalesce("_in", F.lit(0)) + F.coalesce("_before", F.lit(0)))
     else:
         result = F.greatest("_in", "_before")
-    return joined.withColumn(out, result).drop(BUCKET, "_v", "_in", "_before")
+    return joined.withColumn(out, result).drop(BUCKET, "_v", "_in", "_before", "_bucket_value", "_rn")
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  bucket: Column, values: Column, out: str) -> DataFrame:
-    """Add ``out``: ``values`` (a struct) of the previous row of the key, null for the first."""
+    """Add ``out``: ``values`` (a struct) of the previous row of the key, null for the first.
+
+    Only the first row of each bucket needs anything from outside its
+    bucket: the last row of the key's previous non-empty bucket. Those first
+    rows, one per (key, bucket), are ordered by bucket on their own and the
+    result is unioned with the other rows, so no join is needed.
+    """
     keys = list(keys)
     staged = df.withColumn(BUCKET, bucket).withColumn("_cur", values)
     inner = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    staged = staged.withColumn("_lag", F.lag("_cur").over(inner))
-    summary = staged.groupBy(*keys, BUCKET).agg(F.max_by("_cur", F.struct(*order)).alias("_last"))
+    staged = staged.withColumns({
+        "_lag": F.lag("_cur").over(inner),
+        "_bucket_last": F.last("_cur").over(inner.rowsBetween(Window.unboundedPreceding,
+                                                              Window.unboundedFollowing)),
+    })
+    rest = staged.where(F.col("_lag").isNotNull()).withColumn(out, F.col("_lag"))
     outer = Window.partitionBy(*keys).orderBy(BUCKET)
-    summary = summary.select(*keys, BUCKET, F.lag("_last").over(outer).alias("_carry"))
-    joined = _join_back(staged, summary, keys)
-    return joined.withColumn(out, F.coalesce("_lag", "_carry")).drop(BUCKET, "_cur", "_lag", "_carry")
+    firsts = staged.where(F.col("_lag").isNull()).withColumn(out, F.lag("_bucket_last").over(outer))
+    return rest.unionByName(firsts).drop(BUCKET, "_cur", "_lag", "_bucket_last")
 
 
 def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -96,13 +110,17 @@ def last_known(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     keys = list(keys)
     staged = df.withColumn(BUCKET, bucket).withColumn("_upd", value)
-    inner = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    staged = staged.withColumn("_in", F.last("_upd", ignorenulls=True).over(inner))
-    # One summary row per (key, bucket), also for buckets without updates, so
-    # that every bucket can receive the last update of the buckets before it.
-    ranked = F.when(F.col("_upd").isNotNull(), F.struct(*order))
-    summary = staged.groupBy(*keys, BUCKET).agg(F.max_by("_upd", ranked).alias("_last"))
+    inner = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    staged = staged.withColumns({
+        "_in": F.last("_upd", ignorenulls=True).over(inner.rowsBetween(Window.unboundedPreceding, 0)),
+        "_bucket_last": F.last("_upd", ignorenulls=True).over(
+            inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        "_rn": F.row_number().over(inner),
+    })
+    # Every bucket, with or without updates, gets the last update of the buckets before it.
     outer = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, BUCKET, F.last("_last", ignorenulls=True).over(outer).alias("_carry"))
+    summary = (staged.where(F.col("_rn") == 1)
+               .select(*keys, BUCKET, F.last("_bucket_last", ignorenulls=True).over(outer).alias("_carry")))
     joined = _join_back(staged, summary, keys)
-    return joined.withColumn(out, F.coalesce("_in", "_carry")).drop(BUCKET, "_upd", "_in", "_carry")
+    return (joined.withColumn(out, F.coalesce("_in", "_carry"))
+            .drop(BUCKET, "_upd", "_in", "_carry", "_bucket_last", "_rn"))

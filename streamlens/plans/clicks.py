@@ -12,22 +12,27 @@ from pyspark.sql import functions as F
 from streamlens.functions.times import hour_label, period_labels
 from streamlens.operators import clicks as ck
 from streamlens.operators.ordered import running_aggregate, time_bucket
+from streamlens.session import shared_root
 from streamlens.sources.tables import read_table
 
 # Arrival-order work is split into buckets of this many seconds of record time.
 ARRIVAL_BUCKET_SECONDS = 3600
 
+# Decoded columns a job needs: flags in arrival order, and user/channel/time only.
+FLAG_INPUT = [*ck.ARRIVAL, "channel_id", "user_id", "timestamp"]
+USER_TIME = ["channel_id", "user_id", "timestamp"]
+
 WIDE_COLUMNS = ["partition", "offset", *ck.CLICK_COLUMNS, "count", "timestamp", "address",
                 "year_month", "year_month_day", "year_month_day_hour", *ck.FLAG_COLUMNS]
 
 
 def click_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "click_log")
+    return read_table(spark, data_dir, "click_log", spread=True)
 
 
-def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid clicks of the topic."""
-    return ck.valid_clicks(click_records(spark, data_dir))
+def clicks(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct valid clicks of the topic, with only ``columns`` if given."""
+    return ck.valid_clicks(click_records(spark, data_dir), columns)
 
 
 def click_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +45,21 @@ def click_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ck.rejected_clicks(click_records(spark, data_dir))
 
 
-def flagged_clicks(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
+def settled(df: DataFrame) -> DataFrame:
+    """Write decoded clicks to the checkpoint folder before order-dependent work.
+
+    The ordered operators read their input in two branches (rows and
+    per-bucket summaries); reading a checkpoint there keeps the JSON decode
+    to one pass and cuts the lineage a lost executor would replay.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def flagged_clicks(spark: SparkSession, data_dir: str, tz: str = "UTC",
+                   columns: list[str] | None = None) -> DataFrame:
     """Wide clicks with new-visitor flags in arrival order."""
-    wide = ck.widen_clicks(clicks(spark, data_dir), tz)
+    wide = ck.widen_clicks(settled(clicks(spark, data_dir, columns)), tz)
     bucket = time_bucket(F.col("record_time"), ARRIVAL_BUCKET_SECONDS)
     return ck.visitor_flags(wide, bucket=bucket)
 
@@ -54,33 +71,33 @@ def click_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user:channel row key, the event time of the last click to arrive."""
-    return ck.last_visit(clicks(spark, data_dir))
+    return ck.last_visit(clicks(spark, data_dir, [*ck.ARRIVAL, "user_id", "channel_id", "timestamp"]))
 
 
 def channel_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """True total visits per channel."""
-    return ck.channel_visits(clicks(spark, data_dir))
+    return ck.channel_visits(clicks(spark, data_dir, ["channel_id", "count"]))
 
 
 def channel_pvuv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: pv and uv per channel and hour/day/month label, flags in arrival order."""
-    flagged = flagged_clicks(spark, data_dir)
+    flagged = flagged_clicks(spark, data_dir, columns=FLAG_INPUT)
     return ck.channel_pv_uv(flagged).select("channel_id", "period", "pv", "uv")
 
 
 def channel_period_uv_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """pv and exact distinct users per channel and UTC period label."""
-    return ck.period_distinct_users(clicks(spark, data_dir), "UTC").select("channel_id", "period", "pv", "uv")
+    return ck.period_distinct_users(clicks(spark, data_dir, USER_TIME), "UTC").select("channel_id", "period", "pv", "uv")
 
 
 def channel_pvuv_local_time(spark: SparkSession, data_dir: str, tz: str = "Asia/Shanghai") -> DataFrame:
     """As ``channel_period_uv_exact`` with labels in a local time zone."""
-    return ck.period_distinct_users(clicks(spark, data_dir), tz).select("channel_id", "period", "pv", "uv")
+    return ck.period_distinct_users(clicks(spark, data_dir, USER_TIME), tz).select("channel_id", "period", "pv", "uv")
 
 
 def visitor_flags_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """New-visitor flags with each pair's clicks ordered by event time."""
-    wide = ck.widen_clicks(clicks(spark, data_dir))
+    wide = ck.widen_clicks(settled(clicks(spark, data_dir, FLAG_INPUT)))
     order, bucket = ck.event_time_order(ARRIVAL_BUCKET_SECONDS)
     flagged = ck.visitor_flags(wide, order=order, bucket=bucket)
     return flagged.select("partition", "offset", "user_id", "channel_id", "timestamp", *ck.FLAG_COLUMNS)
@@ -88,7 +105,7 @@ def visitor_flags_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame
 
 def new_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and day: visitors, first-time visitors and returning visitors."""
-    daily = clicks(spark, data_dir).select(
+    daily = clicks(spark, data_dir, USER_TIME).select(
         "channel_id", "user_id", "timestamp", period_labels(F.col("timestamp"))["year_month_day"].alias("day"))
     visitors = daily.groupBy("channel_id", "day").agg(F.countDistinct("user_id").alias("visitors"))
     first_day = (daily.groupBy("channel_id", "user_id").agg(F.min("timestamp").alias("first_ts"))
@@ -102,7 +119,7 @@ def new_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_channels_daily(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The channels with the most visits on each day, ranked 1..top."""
-    daily = (clicks(spark, data_dir)
+    daily = (clicks(spark, data_dir, ["channel_id", "count", "timestamp"])
              .select("channel_id", "count", period_labels(F.col("timestamp"))["year_month_day"].alias("day"))
              .groupBy("day", "channel_id").agg(F.sum("count").cast("bigint").alias("visited")))
     ranked = daily.withColumn("rank", F.row_number().over(
@@ -113,7 +130,8 @@ def top_channels_daily(spark: SparkSession, data_dir: str, top: int = 5) -> Data
 def channel_visits_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every click, its channel's visit total so far in arrival order."""
     order = [F.col(c) for c in ck.ARRIVAL]
-    running = running_aggregate(clicks(spark, data_dir), ["channel_id"], order,
+    running = running_aggregate(settled(clicks(spark, data_dir, [*ck.ARRIVAL, "channel_id", "count"])),
+                                ["channel_id"], order,
                                 time_bucket(F.col("record_time"), ARRIVAL_BUCKET_SECONDS),
                                 F.col("count"), "total", how="sum", inclusive=True)
     return running.select("partition", "offset", "channel_id", "count", F.col("total").cast("bigint"))
@@ -127,7 +145,7 @@ def _window_start(ms_col: str, size_ms: int):
 def channel_pvuv_windowed(spark: SparkSession, data_dir: str, size_seconds: int = 10) -> DataFrame:
     """pv and flag sums per event-time window, channel and period, read as one batch."""
     size_ms = size_seconds * 1000
-    flagged = flagged_clicks(spark, data_dir).withColumn("_w", _window_start("timestamp", size_ms))
+    flagged = flagged_clicks(spark, data_dir, columns=FLAG_INPUT).withColumn("_w", _window_start("timestamp", size_ms))
     periods = F.array(
         F.struct(F.col("year_month_day_hour").alias("period"), F.col("is_hour_new").alias("flag")),
         F.struct(F.col("year_month_day").alias("period"), F.col("is_day_new").alias("flag")),
@@ -144,14 +162,15 @@ def channel_pvuv_windowed(spark: SparkSession, data_dir: str, size_seconds: int
 def channel_visits_per_minute(spark: SparkSession, data_dir: str, size_seconds: int = 60) -> DataFrame:
     """Visits per channel per event-time minute, late clicks kept."""
     size_ms = size_seconds * 1000
-    out = (clicks(spark, data_dir).withColumn("_w", _window_start("timestamp", size_ms))
+    out = (clicks(spark, data_dir, ["channel_id", "count", "timestamp"])
+           .withColumn("_w", _window_start("timestamp", size_ms))
            .groupBy("_w", "channel_id").agg(F.sum("count").cast("bigint").alias("visited")))
     return out.select(F.timestamp_millis("_w").alias("window_start"),
                       F.timestamp_millis(F.col("_w") + size_ms).alias("window_end"), "channel_id", "visited")
 
 
 def _delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clicks(spark, data_dir).select(
+    return clicks(spark, data_dir, ["partition", "record_time", "timestamp"]).select(
         "partition", (F.unix_millis("record_time") - F.col("timestamp")).alias("delay"))
 
 
@@ -183,7 +202,7 @@ def late_clicks_by_hour(spark: SparkSession, data_dir: str, delay_ms: int = 5000
     global order is computed in time buckets (see ``operators.ordered``).
     """
     order = [F.col(c) for c in ck.ARRIVAL]
-    traced = running_aggregate(clicks(spark, data_dir), [], order,
+    traced = running_aggregate(settled(clicks(spark, data_dir, [*ck.ARRIVAL, "channel_id", "timestamp"])), [], order,
                                time_bucket(F.col("record_time"), ARRIVAL_BUCKET_SECONDS),
                                F.col("timestamp"), "_seen", how="max", inclusive=False)
     late = (F.col("timestamp") < F.col("_seen") - delay_ms)
@@ -210,7 +229,7 @@ def topic_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_channel_uv(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact pv and HyperLogLog++ distinct users per channel and day."""
-    daily = clicks(spark, data_dir).select(
+    daily = clicks(spark, data_dir, USER_TIME).select(
         "channel_id", "user_id", period_labels(F.col("timestamp"))["year_month_day"].alias("day"))
     return daily.groupBy("channel_id", "day").agg(
         F.count(F.lit(1)).alias("pv"),
@@ -224,7 +243,7 @@ def click_envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records, rejected records and null values per partition."""
-    decoded = ck.decode_clicks(click_records(spark, data_dir))
+    decoded = ck.decode_clicks(click_records(spark, data_dir), ["partition", "value", "is_valid"])
     return decoded.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(~F.col("is_valid"), 1)).alias("rejected"),
@@ -252,7 +271,7 @@ def click_retry_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks, distinct users and distinct channels per UTC hour."""
-    hourly = clicks(spark, data_dir).select(hour_label(F.col("timestamp")).alias("hour"), "user_id", "channel_id")
+    hourly = clicks(spark, data_dir, USER_TIME).select(hour_label(F.col("timestamp")).alias("hour"), "user_id", "channel_id")
     return hourly.groupBy("hour").agg(
         F.count(F.lit(1)).alias("clicks"), F.countDistinct("user_id").alias("users"),
         F.countDistinct("channel_id").alias("channels"))
@@ -264,7 +283,7 @@ def approx_heavy_visitors(spark: SparkSession, data_dir: str, share: float = 0.0
     Counts per user are partial aggregates, so the hot visitor is summed on
     every task before the shuffle; the total is a scalar subquery.
     """
-    valid = clicks(spark, data_dir).select("user_id")
+    valid = clicks(spark, data_dir, ["user_id"])
     total = valid.select(F.count(F.lit(1))).scalar()
     per_user = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"))
     return per_user.where(F.col("clicks") > total * F.lit(share))

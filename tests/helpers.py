@@ -20,7 +20,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None
@@ -33,6 +33,10 @@ def _cell(value):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=True)
+    if isinstance(value, dict) and set(value) == {"key", "value"} and isinstance(value["key"], list):
+        value = dict(zip(value["key"], value["value"]))
     if isinstance(value, dict):
         return tuple(sorted((k, _cell(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)) and value and isinstance(value[0], tuple) and len(value[0]) == 2:
