@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.times import hour_label, period_labels
 from streamlens.operators import clicks as ck
 from streamlens.operators.ordered import running_aggregate, time_bucket
-from streamlens.session import shared_root
+from streamlens.session import run_folder, shared_root
 from streamlens.sources.tables import read_table
 
 # Arrival-order work is split into buckets of this many seconds of record time.
@@ -287,3 +287,20 @@ def approx_heavy_visitors(spark: SparkSession, data_dir: str, share: float = 0.0
     total = valid.select(F.count(F.lit(1))).scalar()
     per_user = valid.groupBy("user_id").agg(F.count(F.lit(1)).alias("clicks"))
     return per_user.where(F.col("clicks") > total * F.lit(share))
+
+
+def clickstream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the streaming click application over the topic table; return its PV/UV table.
+
+    The topic table's folder is read as a file stream from the beginning,
+    processed until caught up, and the PV/UV table is read back from the
+    committed batches. Running it again with the same ``root`` resumes from
+    the checkpoint and changes nothing.
+    """
+    from streamlens.sources.tables import read_table_stream
+    from streamlens.streaming.clickstream import ClickTables, channel_pvuv_table, run_until_caught_up
+
+    root = root or run_folder(spark, "clickstream")
+    tables = ClickTables(f"{root}/tables")
+    run_until_caught_up(read_table_stream(spark, data_dir, "click_log"), tables, f"{root}/checkpoints")
+    return channel_pvuv_table(spark, tables)

@@ -1,0 +1,71 @@
+"""New-visitor flags on a stream, with one small state per (user, channel).
+
+The state of a pair is the labels and time of its last click to arrive. A
+micro-batch's clicks of a pair are sorted by arrival order and compared with
+the previous click, the first one with the state; the state is then set to
+the batch's last click. State never expires: ``is_new`` must remember every
+pair ever seen. Use the RocksDB state store provider for large key counts.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The state function travels to the Python workers by value, so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FLAG_STATE_SCHEMA = T.StructType([
+    T.StructField("last_time", T.LongType()),
+    T.StructField("last_hour", T.StringType()),
+    T.StructField("last_day", T.StringType()),
+    T.StructField("last_month", T.StringType()),
+])
+ARRIVAL = ["record_time", "partition", "offset"]
+LABELS = ("year_month_day_hour", "year_month_day", "year_month")
+FLAGS = ("is_hour_new", "is_day_new", "is_month_new")
+
+
+def _flag_pair(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    parts = list(chunks)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    order = np.lexsort((rows["offset"].to_numpy(), rows["partition"].to_numpy(),
+                        rows["record_time"].to_numpy()))
+    rows = rows.iloc[order].reset_index(drop=True)
+    seen = state.exists
+    last = state.get if seen else None
+    n = len(rows)
+    for slot, (label, flag) in enumerate(zip(LABELS, FLAGS), start=1):
+        current = rows[label].to_numpy(dtype=object)
+        previous = np.empty(n, dtype=object)
+        previous[1:] = current[:-1]
+        previous[0] = last[slot] if seen else None
+        later = np.fromiter((c > p if p is not None else True for c, p in zip(current, previous)),
+                            dtype=bool, count=n)
+        rows[flag] = later.astype("int32")
+    is_new = np.zeros(n, dtype="int32")
+    if not seen:
+        is_new[0] = 1
+    rows["is_new"] = is_new
+    tail = rows.iloc[-1]
+    state.update((int(tail["timestamp"]), tail[LABELS[0]], tail[LABELS[1]], tail[LABELS[2]]))
+    yield rows
+
+
+def stream_visitor_flags(wide: DataFrame) -> DataFrame:
+    """Append the four flags to a stream of wide clicks, in arrival order per pair."""
+    out_schema = T.StructType([*wide.schema.fields,
+                               T.StructField("is_hour_new", T.IntegerType()),
+                               T.StructField("is_day_new", T.IntegerType()),
+                               T.StructField("is_month_new", T.IntegerType()),
+                               T.StructField("is_new", T.IntegerType())])
+    return wide.groupBy("user_id", "channel_id").applyInPandasWithState(
+        _flag_pair, out_schema, FLAG_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
