@@ -50,3 +50,24 @@ def action_minute_counts(spark: SparkSession, data_dir: str, seconds: int = 60)
     """Actions per option and one-minute event-time window, read as one batch."""
     return tumbling(action_lines_decode(spark, data_dir), "event_time", seconds, ["opt"],
                     [F.count(F.lit(1)).alias("n")])
+
+
+def stream_minute_counts(actions: DataFrame, delay: str = "1 minute", seconds: int = 60) -> DataFrame:
+    """Streaming form of the minute counts: append mode behind an event-time watermark.
+
+    A window is emitted once the watermark passes its end; actions that
+    arrive after their window closed are dropped.
+    """
+    return tumbling(actions.withWatermark("event_time", delay), "event_time", seconds, ["opt"],
+                    [F.count(F.lit(1)).alias("n")])
+
+
+def decode_action_stream(lines: DataFrame) -> DataFrame:
+    """Decoded actions of a stream of raw lines (no file or line position)."""
+    return decode_actions(lines).where("is_valid").select("user_id", "opt", "ts", "event_time")
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the rolled action files, unparsed."""
+    from streamlens.sources.files import read_lines
+    return read_lines(spark, path)
