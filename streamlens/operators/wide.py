@@ -29,14 +29,15 @@ def distinct_mutations(mutations: DataFrame) -> DataFrame:
     return mutations.dropDuplicates(["seq"])
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` where null equals null: a cell's family or qualifier may be null."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def live_cell_mutations(mutations: DataFrame) -> DataFrame:
@@ -69,19 +70,20 @@ def apply_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by("value", F.when(is_put, F.col("seq"))).alias("_put_value"))
     base = base.withColumn("_base", F.when(F.col("_put_seq").isNull(), F.lit(0).cast("bigint"))
                            .otherwise(strict_int(F.col("_put_value"), 64)))
-    increments = live.where(F.col("op") == "increment").join(base, CELL, "inner")
+    increments = _null_safe_join(live.where(F.col("op") == "increment"), base, CELL, "inner")
     after_put = increments.where(F.col("_put_seq").isNull() | (F.col("seq") > F.col("_put_seq")))
     delta = strict_int(F.col("value"), 64)
     applies = delta.isNotNull() & F.col("_base").isNotNull()
     sums = (after_put.where(applies).groupBy(*CELL)
             .agg(F.sum(delta.cast("decimal(38,0)")).alias("_added")))
-    cells = base.join(sums, CELL, "left")
+    cells = _null_safe_join(base, sums, CELL, "left")
     value = (F.when(F.col("_base").isNull(), F.col("_put_value"))
              .when(F.col("_added").isNull(), F.col("_put_value"))
              .otherwise((F.col("_base").cast("decimal(38,0)") + F.col("_added")).cast("string")))
     present = F.col("_put_seq").isNotNull() | F.col("_added").isNotNull()
     result = cells.where(present).select(*CELL, value.alias("value"))
-    skipped = after_put.where(~applies).select("seq", "batch_id", *CELL, "value")
+    skipped = after_put.where(~applies).select(*[c for c in ("seq", "batch_id") if c in after_put.columns],
+                                               *CELL, "value")
     return result, skipped
 
 
@@ -102,7 +104,8 @@ def family_map(cells: DataFrame, family: str, keep_empty: bool) -> DataFrame:
 
     A row's family holds a bounded set of columns, so each map is small.
     """
-    fam = cells.where(F.col("family") == family)
+    # A map key cannot be null, so a cell without a qualifier is left out of the map.
+    fam = cells.where((F.col("family") == family) & F.col("qualifier").isNotNull())
     if not keep_empty:
         fam = fam.where(F.col("value").isNotNull() & (F.col("value") != ""))
     return fam.groupBy(*ROW).agg(
@@ -130,7 +133,8 @@ def scan_family(cells: DataFrame, table: str, family: str = "info", limit: int |
     keys = fam.select("row_key").distinct()
     if limit is not None:
         keys = keys.orderBy("row_key").limit(limit)
-    chosen = fam.join(F.broadcast(keys) if limit is not None else keys, "row_key", "left_semi")
+    chosen = (fam.where(F.col("qualifier").isNotNull())
+              .join(F.broadcast(keys) if limit is not None else keys, "row_key", "left_semi"))
     maps = chosen.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("info"))
     return maps.select("row_key", "info")
