@@ -57,7 +57,8 @@ def test_row_get_and_scan_follow_the_replayed_store(spark, data_root, folder):
     keys = {(r.table_name, r.row_key) for r in _mutations(spark, sf01).select("table_name", "row_key").collect()}
     assert set(rows) == keys
     for key, row in rows.items():
-        assert row.visited == store.get((*key, "info", "visited"), "")
+        # A cell put without a value reads as the empty-text default, like an absent one.
+        assert row.visited == (store.get((*key, "info", "visited")) or "")
         info = {c[3]: v for c, v in store.items() if c[:3] == (*key, "info") and v and c[3] is not None}
         assert dict(row.info) == info
     scanned = cells.wide_table_scan(spark, sf01).collect()
