@@ -37,7 +37,7 @@ def dim_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broadcast_enrich_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts plus the latest integer dimension value of their key."""
-    dim = latest_per_key(dim_updates(spark, data_dir)).select("key", "value")
+    dim = latest_per_key(dim_updates(spark, data_dir).select("key", "value", "seq")).select("key", "value")
     enriched, _ = broadcast_enrich(fact_lines_parse(spark, data_dir), dim)
     return enriched.select(*FACT_COLUMNS)
 
