@@ -16,7 +16,10 @@ REACH = 64
 
 def without_space(text: Column) -> Column:
     """The text without ASCII white space; null counts as empty."""
-    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+    text = F.coalesce(text, F.lit(""))
+    for space in WHITE_SPACE:
+        text = F.replace(text, F.lit(space), F.lit(""))
+    return text
 
 
 def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = True) -> DataFrame:
@@ -41,9 +44,9 @@ def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     carried = [c for c in docs.columns if c not in ("keep_id", "group_size", "kept") and (keep_text or c != text_col)]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried if c != text_col]).alias("row"),
                        F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    shared = rows.groupBy(leading(FIRST_BYTES).alias("bytes")).count().where("count > 1").select("bytes")
-    split = (rows.join(shared, leading(FIRST_BYTES) == F.col("bytes"), "left")
-             .withColumn("done", F.col("bytes").isNull()))
+    rows = rows.withColumn("bytes", leading(FIRST_BYTES))
+    shared = rows.groupBy("bytes").count().where("count > 1")
+    split = rows.join(shared, "bytes", "left").withColumn("done", F.col("count").isNull())
     split = scratch.store(split.select("row", "id", left_text(keep_text), "done"))
     finished = [split.where("done").select("row", "text", F.col("id").alias("keep_id"),
                                            F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))]
@@ -54,9 +57,9 @@ def label_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         chars = F.coalesce(F.length("text"), F.lit(0))
         best = F.struct((-chars).alias("chars"), F.col("id").isNull().alias("no_id"), F.col("id").alias("id"),
                         F.col("number").alias("number"))
-        groups = (active.groupBy(leading(reach).alias("bytes"))
-                  .agg(F.count("*").alias("group_size"), F.min(best).alias("best")))
-        split = (active.join(groups, leading(reach) == F.col("bytes"))
+        active = active.withColumn("bytes", leading(reach))
+        groups = active.groupBy("bytes").agg(F.count("*").alias("group_size"), F.min(best).alias("best"))
+        split = (active.join(groups, "bytes")
                  .withColumn("done", (F.length("bytes") < reach) | (F.col("group_size") == 1)))
         split = scratch.store(split.select("row", "id", "number", left_text(keep_text), "done", "group_size",
                                            F.col("best.id").alias("keep_id"),
