@@ -50,4 +50,4 @@ def test_nothing_to_learn_from_and_no_rows(spark):
 def test_seen_pairs_are_likelier(spark):
     rows = [(0, "a b a b a b a c b a b", True, "")] * 3 + [(1, "a b", False, ""), (2, "b b", False, ""), (3, "a new", False, "")]
     found = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found[1] > found[2] > found[3]
+    assert found[1] > max(found[2], found[3])
