@@ -4,61 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Inputs smaller than this (on disk) are read by one task without loss.
-SPREAD_MIN_BYTES = 1 << 20
-# Per-core share above which the scan's own splits already keep every core busy.
-SPREAD_BYTES_PER_CORE = 64 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a DataFrame, as used for broadcast decisions."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a mid-sized input over all cores when its files cannot be split finely.
-
-    A Parquet file is split by row groups; a file with one large row group
-    is read and decoded by one task however many cores wait. When the whole
-    input is too small to give every core a full split, a round-robin
-    repartition hands the decode to every core. Large inputs, where the scan
-    is already spread over many splits, are left alone, so this adds no
-    shuffle at scale.
-    """
-    size = estimated_bytes(df)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if size is None or size < SPREAD_MIN_BYTES or size >= cores * SPREAD_BYTES_PER_CORE:
-        return df
-    return df.repartition(cores)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one table. Projection and filters applied later reach the scan.
-
-    ``spread`` balances a mid-sized table over the cores before costly
-    per-row work such as JSON decoding (see ``spread_small_input``).
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small_input(df) if spread else df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table. Projection and filters applied later reach the scan."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a stream of new files with the table's schema.
-
-    A streaming file source needs a folder, so the table's file is selected
-    inside ``data_dir`` with a glob filter.
-    """
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Read a table, one file or a folder of them, as a stream of new files with the table's schema."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    # A pattern may match a single file, which a plain streaming path may not name.
+    return reader.parquet(path[:-1] + f"[{path[-1]}]")
