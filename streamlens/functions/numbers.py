@@ -12,15 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def strict_int(text: Column, bits: int = 32) -> Column:
     """The integer written in ``text``, or null if it is not a strict integer."""
     target = "int" if bits == 32 else "bigint"
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(target))
-
-
-def is_strict_int(text: Column, bits: int = 32) -> Column:
-    return strict_int(text, bits).isNotNull()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Word characters of the normalised word count: ASCII letters, digits and '_'.
 NON_WORD = "[^a-z0-9_]+"
@@ -27,3 +28,15 @@ def space_array(text: Column) -> Column:
     return (F.when(text.isNull(), F.lit(None))
             .when((text != "") & (trimmed == ""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ")))
+
+
+def read_object(value: Column, schema: T.StructType) -> Column:
+    """A text that is exactly one JSON object, read with the schema; null for any other text.
+
+    The plain parser ignores what follows the first object and takes single
+    quotes, so the text is also read as the only element of an array.
+    """
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unreadable"}
+    read = F.from_json(value, T.StructType([*schema, T.StructField("_unreadable", T.StringType())]), strict)
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.when(alone & value.rlike(r"^\s*\{") & read["_unreadable"].isNull(), read)

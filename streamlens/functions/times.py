@@ -12,12 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streamlens.functions.numbers import DIGITS_PATTERN
+
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+# The years 1 to 9999, which dates and labels can show.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def dated(ms: Column) -> Column:
+    """Epoch milliseconds, or null outside the years 1 to 9999."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
 
 
 def local_millis(ms: Column, tz: str = "UTC") -> Column:
     """Epoch milliseconds shifted so that UTC arithmetic yields ``tz`` wall time."""
+    ms = dated(ms)
     if tz.upper() in ("UTC", "Z", "GMT", "+00:00"):
         return ms
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), tz))
@@ -44,17 +54,13 @@ def hour_label(ms: Column, tz: str = "UTC") -> Column:
     return period_labels(ms, tz)["year_month_day_hour"]
 
 
-def epoch_millis(ts: Column) -> Column:
-    """Milliseconds of an instant, truncated."""
-    return F.unix_millis(ts)
-
-
 def event_time_from_text(text: Column, unit: str = "ms") -> Column:
     """Event time from epoch text: whole seconds of ``text`` in ``unit``.
 
     ``unit="ms"`` divides by 1,000 with integer division, the way the topic
-    table declares its time column; text that is not digits gives null.
+    table declares its time column; text that is not digits, or lies beyond
+    the year 9999, gives null.
     """
-    digits = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+    digits = F.when(text.rlike(DIGITS_PATTERN), text.try_cast("bigint"))
     seconds = F.floor(digits / 1000) if unit == "ms" else digits
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(F.when(seconds <= LAST_MS // 1000, seconds))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlens.functions.numbers import DIGITS_PATTERN
-from streamlens.functions.times import period_labels
+from streamlens.functions.text import read_object
+from streamlens.functions.times import dated, period_labels
 from streamlens.operators.ordered import millis_bucket, previous_row, time_bucket
 
 # Wire names of the click object's fields and the column names used here.
@@ -64,25 +65,25 @@ def json_integer(raw: Column, text: Column, field: str, bits: int = 64) -> Colum
     spark_type = T.LongType() if bits == 64 else T.IntegerType()
     typed = F.from_json(raw, T.StructType([T.StructField(field, spark_type)]))[field]
     return (F.when(text.rlike(DIGITS_PATTERN), text.try_cast(spark_type.simpleString()))
-             .when(text.rlike(r"^-[0-9]+$"), typed))
+             .when(text.rlike(r"^-[0-9]+\z"), typed))
 
 
 def decode_envelopes(records: DataFrame, value: str = "value") -> DataFrame:
     """Decode every record; adds the click columns and a boolean ``is_valid``.
 
     A record is valid when its value is a JSON object whose ``count`` and
-    ``timeStamp`` are integers and whose click has non-null ``channelID`` and
+    ``timeStamp`` are integers, the latter a time up to the year 9999, and whose click has non-null ``channelID`` and
     ``userID``. Invalid records keep their row so they can be quarantined.
     """
     raw = F.col(value)
-    env = F.from_json(raw, ENVELOPE_SCHEMA)
+    env = read_object(raw, ENVELOPE_SCHEMA)
     staged = records.withColumn("_env", env)
-    staged = staged.withColumn("_msg", F.from_json(F.col("_env.message"), CLICK_SCHEMA))
+    staged = staged.withColumn("_msg", read_object(F.col("_env.message"), CLICK_SCHEMA))
     count = json_integer(raw, F.col("_env.count"), "count")
     stamp = json_integer(raw, F.col("_env.timeStamp"), "timeStamp")
     fields = {name: F.col(f"_msg.{wire}") for wire, name in CLICK_FIELDS}
     staged = staged.withColumns({"count": count, "timestamp": stamp, **fields})
-    valid = (F.col("count").isNotNull() & F.col("timestamp").isNotNull()
+    valid = (F.col("count").isNotNull() & dated(F.col("timestamp")).isNotNull()
              & F.col("channel_id").isNotNull() & F.col("user_id").isNotNull())
     return staged.withColumn("is_valid", F.coalesce(valid, F.lit(False))).drop("_env", "_msg")
 

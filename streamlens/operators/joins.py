@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import strict_int
 from streamlens.operators.ordered import last_known, time_bucket
 
-# Largest dimension, in rows, that is copied to every task. Above it the
-# enrichment falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
+INT_RANGE = (-(1 << 31), (1 << 31) - 1)
 
 
 def latest_per_key(updates: DataFrame, key: str = "key", order: str = "seq") -> DataFrame:
@@ -21,30 +19,24 @@ def latest_per_key(updates: DataFrame, key: str = "key", order: str = "seq") ->
             .select(key, "_last.*", "updates"))
 
 
-def checked_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` marked for broadcast if its row count is within ``limit``.
-
-    The count is measured, not assumed: a dimension that grows past the
-    limit is joined by shuffle instead, and adaptive execution may still
-    broadcast it if its runtime size is small.
-    """
-    if dim.isStreaming:
-        return dim
-    return F.broadcast(dim) if dim.count() <= limit else dim
+def added(amount: Column, value: Column) -> Column:
+    """The amount plus the integer written in ``value``; null if that is no 32-bit integer."""
+    total = amount.cast("bigint") + strict_int(value)
+    return F.when(total.between(*INT_RANGE), total).cast("int")
 
 
 def broadcast_enrich(facts: DataFrame, dim: DataFrame, key: str = "key") -> tuple[DataFrame, DataFrame]:
     """Add the dimension's integer value to each fact's amount.
 
     Returns (enriched, quarantined). Facts whose key is not in the dimension
-    are dropped; facts whose dimension value is not an integer are
-    quarantined.
+    are dropped; facts whose dimension value or sum is not an integer of 32
+    bits are quarantined. A dimension small enough to be sent to every task is
+    found by its measured size.
     """
-    joined = facts.join(checked_broadcast(dim.select(key, F.col("value").alias("_dim_value"))), key, "inner")
-    number = strict_int(F.col("_dim_value"))
-    enriched = (joined.where(number.isNotNull())
-                .withColumn("amount", (F.col("amount") + number).cast("int")))
-    rejected = joined.where(number.isNull())
+    joined = facts.join(dim.select(key, F.col("value").alias("_dim_value")), key, "inner")
+    total = added(F.col("amount"), F.col("_dim_value"))
+    enriched = joined.where(total.isNotNull()).withColumn("amount", total)
+    rejected = joined.where(total.isNull())
     return enriched.drop("_dim_value"), rejected
 
 
@@ -72,9 +64,8 @@ def asof_enrich(facts: DataFrame, updates: DataFrame, key: str = "key", fact_tim
     in_force = F.when(F.col("_is_update"), F.struct(F.col("_v").alias("value")))
     carried = last_known(merged, [key], order, time_bucket(F.col("_t"), bucket_seconds), in_force, "_in_force")
     matched = carried.where(~F.col("_is_update") & F.col("_in_force").isNotNull())
-    number = strict_int(F.col("_in_force.value"))
-    enriched = (matched.where(number.isNotNull())
-                .select("_fact.*", number.alias("_add"))
-                .withColumn("amount", (F.col("amount") + F.col("_add")).cast("int")).drop("_add"))
-    rejected = matched.where(number.isNull()).select("_fact.*", F.col("_in_force.value").alias("dim_value"))
+    total = added(F.col("_fact.amount"), F.col("_in_force.value"))
+    enriched = (matched.where(total.isNotNull())
+                .select("_fact.*", total.alias("_total")).withColumn("amount", F.col("_total")).drop("_total"))
+    rejected = matched.where(total.isNull()).select("_fact.*", F.col("_in_force.value").alias("dim_value"))
     return enriched, rejected

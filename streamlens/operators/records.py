@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamlens.functions.text import read_object
 from streamlens.operators.clicks import json_integer
 
 
@@ -22,7 +23,7 @@ def decode_json_records(df: DataFrame, fields: Sequence[tuple[str, str, str]],
     """
     raw = F.col(value)
     schema = T.StructType([T.StructField(wire, T.StringType()) for wire, _, _ in fields])
-    staged = df.withColumn("_rec", F.from_json(raw, schema))
+    staged = df.withColumn("_rec", read_object(raw, schema))
     columns = {}
     for wire, name, kind in fields:
         text = F.col(f"_rec.`{wire}`")
@@ -31,7 +32,7 @@ def decode_json_records(df: DataFrame, fields: Sequence[tuple[str, str, str]],
         else:
             columns[name] = json_integer(raw, text, wire, 32 if kind == "int" else 64)
     return (staged.withColumns(columns)
-            .withColumn("is_object", F.json_object_keys(raw).isNotNull())
+            .withColumn("is_object", F.col("_rec").isNotNull())
             .drop("_rec"))
 
 

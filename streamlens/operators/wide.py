@@ -37,7 +37,8 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     for k in keys:
         term = left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = term if cond is None else cond & term
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+    joined = left.join(renamed, cond, how)
+    return joined if how == "left_semi" else joined.drop(*[f"_r_{k}" for k in keys])
 
 
 def live_cell_mutations(mutations: DataFrame) -> DataFrame:
@@ -90,13 +91,15 @@ def apply_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame]:
 def counter_totals(mutations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sum of valid increment deltas per cell, puts and deletes ignored.
 
-    Returns (totals, quarantined increments).
+    Returns (totals, quarantined increments). Increments of a cell whose sum
+    does not fit 64 bits are quarantined together.
     """
     incs = distinct_mutations(mutations).where(F.col("op") == "increment")
     delta = strict_int(F.col("value"), 64)
-    totals = (incs.where(delta.isNotNull()).groupBy(*CELL)
-              .agg(F.sum(delta).cast("bigint").alias("total")))
-    return totals, incs.where(delta.isNull())
+    sums = (incs.where(delta.isNotNull()).groupBy(*CELL)
+            .agg(F.sum(delta.cast("decimal(38,0)")).try_cast("bigint").alias("total")))
+    beyond = _null_safe_join(incs.where(delta.isNotNull()), sums.where("total IS NULL").select(*CELL), CELL, "left_semi")
+    return sums.where("total IS NOT NULL"), incs.where(delta.isNull()).unionByName(beyond)
 
 
 def family_map(cells: DataFrame, family: str, keep_empty: bool) -> DataFrame:
@@ -137,7 +140,7 @@ def scan_family(cells: DataFrame, table: str, family: str = "info", limit: int |
               .join(F.broadcast(keys) if limit is not None else keys, "row_key", "left_semi"))
     maps = chosen.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("info"))
-    return maps.select("row_key", "info")
+    return maps.select("row_key", "info").orderBy("row_key")
 
 
 def pack_families(df: DataFrame, key: str, families: dict[str, list[str]]) -> DataFrame:

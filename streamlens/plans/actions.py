@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.times import dated
 from streamlens.operators.ordered import running_aggregate
 from streamlens.operators.records import decode_json_records
 from streamlens.operators.windows import tumbling
@@ -16,10 +17,10 @@ ACTION_COLUMNS = ["file", "line", "user_id", "opt", "ts", "event_time"]
 
 
 def decode_actions(lines: DataFrame) -> DataFrame:
-    """Decode action lines; valid lines are JSON objects with an integer ``ts``."""
+    """Decode action lines; valid lines are JSON objects whose ``ts`` is a time up to the year 9999."""
     decoded = decode_json_records(lines, ACTION_FIELDS)
-    return (decoded.withColumn("is_valid", F.col("is_object") & F.col("ts").isNotNull())
-            .withColumn("event_time", F.timestamp_millis("ts")))
+    return (decoded.withColumn("is_valid", F.col("is_object") & dated(F.col("ts")).isNotNull())
+            .withColumn("event_time", F.timestamp_millis(dated(F.col("ts")))))
 
 
 def action_lines_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,27 +227,16 @@ def topic_partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
                       "copies", "first_time", "last_time")
 
 
-def approx_channel_uv(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                      exact_below: int = 1000) -> DataFrame:
+def approx_channel_uv(spark: SparkSession, data_dir: str, log_buckets: int = 14) -> DataFrame:
     """Exact pv and approximate distinct users per channel and day.
 
-    A HyperLogLog++ sketch per group bounds memory however many users a
-    busy channel has; at this precision its error for large groups is about
-    1%. For small groups the sketch can miss one user in a hash collision,
-    which is a large relative error, so groups the sketch puts below
-    ``exact_below`` are counted exactly. Only those groups' rows, a bounded
-    set of keys, take part in the exact count.
+    A sketch per group bounds memory however many users a busy channel has. It
+    is exact for small groups; beyond, its error is about 1% at this size.
     """
-    daily = settled(clicks(spark, data_dir, USER_TIME)).select(
+    daily = clicks(spark, data_dir, USER_TIME).select(
         "channel_id", "user_id", period_labels(F.col("timestamp"))["year_month_day"].alias("day"))
-    sketch = daily.groupBy("channel_id", "day").agg(
-        F.count(F.lit(1)).alias("pv"), F.approx_count_distinct("user_id", rsd).alias("_estimate"))
-    small = sketch.where(F.col("_estimate") < exact_below).select("channel_id", "day")
-    exact = (daily.join(small, ["channel_id", "day"], "left_semi")
-             .groupBy("channel_id", "day").agg(F.countDistinct("user_id").alias("_exact")))
-    joined = sketch.join(exact, ["channel_id", "day"], "left")
-    return joined.select("channel_id", "day", "pv",
-                         F.coalesce("_exact", "_estimate").cast("double").alias("uv_estimate"))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets))
+    return daily.groupBy("channel_id", "day").agg(F.count(F.lit(1)).alias("pv"), users.cast("double").alias("uv_estimate"))
 
 
 def click_envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,4 +26,4 @@ def person_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -
     batch_ids = [r[0] for r in changes.select("batch_id").distinct().orderBy("batch_id").collect()]
     for batch_id in batch_ids:
         commit_batch(changes.where(F.col("batch_id") == batch_id), path, batch_id)
-    return table_snapshot(spark, path, KEYS, ORDER).select(*COLUMNS)
+    return table_snapshot(spark, path, KEYS, ORDER, changes.schema).select(*COLUMNS)

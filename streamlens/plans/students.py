@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.times import event_time_from_text
 from streamlens.operators.clicks import TOPIC_KEY, distinct_records
-from streamlens.operators.joins import checked_broadcast
 from streamlens.operators.ordered import running_aggregate, time_bucket
 from streamlens.operators.records import decode_json_records
 from streamlens.operators.windows import tumbling
@@ -86,5 +85,5 @@ def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("_account_id"), F.col("name").alias("account_name"),
         F.col("age").alias("account_age"), F.col("status").alias("account_status"))
     rows = student_rows(spark, data_dir)
-    joined = rows.join(checked_broadcast(accounts), F.col("id").cast("bigint") == F.col("_account_id"), "left")
+    joined = rows.join(accounts, F.col("id").cast("bigint") == F.col("_account_id"), "left")
     return joined.select("partition", "offset", "id", "name", "account_name", "account_age", "account_status")

@@ -23,9 +23,11 @@ TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
 def topic_options(servers: str, topic: str, start: str = "earliest") -> dict[str, str]:
-    """Reader options for one topic; new partitions are picked up as they appear."""
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start,
-            "failOnDataLoss": "false"}
+    """Reader options for one topic; new partitions are picked up as they appear.
+
+    A query stops if offsets it has not read are gone from the topic.
+    """
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
