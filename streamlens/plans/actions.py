@@ -9,6 +9,7 @@ from streamlens.functions.times import dated
 from streamlens.operators.ordered import running_aggregate
 from streamlens.operators.records import decode_json_records
 from streamlens.operators.windows import tumbling
+from streamlens.sources.quarantine import set_aside
 from streamlens.sources.tables import read_table
 
 # Wire fields of an action line and their columns.
@@ -23,8 +24,9 @@ def decode_actions(lines: DataFrame) -> DataFrame:
             .withColumn("event_time", F.timestamp_millis(dated(F.col("ts")))))
 
 
-def action_lines_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded actions, one row per line whose value decodes."""
+def action_lines_decode(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Decoded actions, one row per line whose value decodes; the rest is set aside."""
+    set_aside(action_quarantine(spark, data_dir), "action-lines", quarantine)
     return decode_actions(read_table(spark, data_dir, "action_lines")).where("is_valid").select(*ACTION_COLUMNS)
 
 

@@ -13,6 +13,7 @@ from streamlens.functions.times import hour_label, period_labels
 from streamlens.operators import clicks as ck
 from streamlens.operators.ordered import running_aggregate, time_bucket
 from streamlens.session import run_folder, shared_root
+from streamlens.sources.quarantine import set_aside
 from streamlens.sources.tables import read_table
 
 # Arrival-order work is split into buckets of this many seconds of record time.
@@ -35,8 +36,9 @@ def clicks(spark: SparkSession, data_dir: str, columns: list[str] | None = None)
     return ck.valid_clicks(click_records(spark, data_dir), columns)
 
 
-def click_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded clicks: one row per distinct (partition, offset) whose value decodes."""
+def click_topic_ingest(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Decoded clicks: one row per distinct (partition, offset) whose value decodes; the rest is set aside."""
+    set_aside(click_quarantine(spark, data_dir), "clicks", quarantine)
     return clicks(spark, data_dir)
 
 

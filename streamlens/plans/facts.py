@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.functions.times import day_label
 from streamlens.operators.delimited import invalid_rows, parse_fact_lines, valid_rows
 from streamlens.operators.joins import asof_enrich, broadcast_enrich, latest_per_key
+from streamlens.sources.quarantine import set_aside
 from streamlens.sources.tables import read_table
 
 FACT_COLUMNS = ["received_at", "key", "amount"]
@@ -17,8 +18,9 @@ def parsed_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_fact_lines(read_table(spark, data_dir, "fact_lines"))
 
 
-def fact_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid fact lines as (received_at, key, amount); repeated lines stay."""
+def fact_lines_parse(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Valid fact lines as (received_at, key, amount); repeated lines stay, the rest is set aside."""
+    set_aside(fact_quarantine(spark, data_dir), "fact-lines", quarantine)
     return valid_rows(parsed_fact_lines(spark, data_dir), FACT_COLUMNS)
 
 
@@ -35,16 +37,18 @@ def dim_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(dim_updates(spark, data_dir)).select("key", "value", "updated_at", "updates")
 
 
-def broadcast_enrich_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts plus the latest integer dimension value of their key."""
+def broadcast_enrich_facts(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Facts plus the latest integer dimension value of their key; facts it cannot be added to are set aside."""
     dim = latest_per_key(dim_updates(spark, data_dir).select("key", "value", "seq")).select("key", "value")
-    enriched, _ = broadcast_enrich(fact_lines_parse(spark, data_dir), dim)
+    enriched, rejected = broadcast_enrich(fact_lines_parse(spark, data_dir), dim)
+    set_aside(rejected, "enriched-facts", quarantine)
     return enriched.select(*FACT_COLUMNS)
 
 
-def keyed_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts plus the dimension value in force when each fact arrived."""
-    enriched, _ = asof_enrich(fact_lines_parse(spark, data_dir), dim_updates(spark, data_dir))
+def keyed_broadcast(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Facts plus the dimension value in force when each fact arrived; facts it cannot be added to are set aside."""
+    enriched, rejected = asof_enrich(fact_lines_parse(spark, data_dir), dim_updates(spark, data_dir))
+    set_aside(rejected, "keyed-facts", quarantine)
     return enriched.select(*FACT_COLUMNS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streamlens.operators.delimited import invalid_rows, parse_sensor_lines, valid_rows
 from streamlens.operators.ordered import running_aggregate, time_bucket
 from streamlens.operators.windows import global_tumbling_sum, keyed_tumbling_sum
+from streamlens.sources.quarantine import set_aside
 from streamlens.sources.tables import read_table
 
 
@@ -15,8 +16,9 @@ def parsed_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_sensor_lines(read_table(spark, data_dir, "sensor_lines"))
 
 
-def sensor_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid sensor lines as (received_at, sensor, cars); repeated lines stay."""
+def sensor_lines_parse(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Valid sensor lines as (received_at, sensor, cars); repeated lines stay, the rest is set aside."""
+    set_aside(sensor_quarantine(spark, data_dir), "sensor-lines", quarantine)
     return valid_rows(parsed_sensor_lines(spark, data_dir), ["received_at", "sensor", "cars"])
 
 

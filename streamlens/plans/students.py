@@ -10,6 +10,7 @@ from streamlens.operators.clicks import TOPIC_KEY, distinct_records
 from streamlens.operators.ordered import running_aggregate, time_bucket
 from streamlens.operators.records import decode_json_records
 from streamlens.operators.windows import tumbling
+from streamlens.sources.quarantine import set_aside
 from streamlens.sources.tables import read_table
 
 # Wire fields of a student record and their columns.
@@ -32,8 +33,9 @@ def student_rows(spark: SparkSession, data_dir: str, with_arrival: bool = False)
     return decoded.select(*TABLE_COLUMNS, *(["record_time"] if with_arrival else []))
 
 
-def student_topic_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The student topic as a typed, append-only table with an event-time column."""
+def student_topic_table(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The student topic as a typed, append-only table with an event-time column; the rest is set aside."""
+    set_aside(student_quarantine(spark, data_dir), "student-records", quarantine)
     return student_rows(spark, data_dir)
 
 

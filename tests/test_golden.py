@@ -30,17 +30,17 @@ RECORD_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp
 
 def test_envelope_with_message_as_string(spark):
     # A click envelope made up for the test, in the topic's wire format.
-    click = {"channelID": 12, "categoryID": 7, "produceID": 12, "country": "china", "province": "HeNan",
-             "city": "LuoYang", "network": "电信", "source": "必应跳转", "browserType": "qq浏览器",
-             "entryTime": 1577876460000, "leaveTime": 1577898060000, "userID": 19}
-    value = json.dumps({"count": 1, "timeStamp": 1611283392078, "message": json.dumps(click, ensure_ascii=False)},
+    click = {"channelID": 31, "categoryID": 4, "produceID": 88, "country": "Norway", "province": "Vestland",
+             "city": "Bergen", "network": "fibre", "source": "søk", "browserType": "Firefox",
+             "entryTime": 1735000000000, "leaveTime": 1735000360000, "userID": 502}
+    value = json.dumps({"count": 3, "timeStamp": 1735071300123, "message": json.dumps(click, ensure_ascii=False)},
                        ensure_ascii=False)
     records = spark.createDataFrame([_record(0, value)], RECORD_SCHEMA)
     row = ck.widen_clicks(ck.valid_clicks(records)).first()
-    assert (row.channel_id, row.user_id, row.address) == ("12", "19", "chinaHeNanLuoYang")
-    assert row.year_month_day_hour == "2021012202"
+    assert (row.channel_id, row.user_id, row.address) == ("31", "502", "NorwayVestlandBergen")
+    assert row.year_month_day_hour == "2024122420"
     local = ck.widen_clicks(ck.valid_clicks(records), "Asia/Shanghai").first()
-    assert local.year_month_day_hour == "2021012210"
+    assert local.year_month_day_hour == "2024122504"
 
 
 def test_decode_rules_on_odd_values(spark):
@@ -120,21 +120,21 @@ def test_delimited_lines(spark):
 
 
 def test_event_time_from_text(spark):
-    df = spark.createDataFrame([("1603769073",), ("1603769073999",), ("x",), (None,)], "ts string")
+    df = spark.createDataFrame([("1735071300",), ("1735071300999",), ("x",), (None,), ("1735071300999000000",)], "ts string")
     got = [r.t for r in df.select(event_time_from_text(F.col("ts")).alias("t")).collect()]
-    assert got[0] == dt.datetime(1970, 1, 19, 13, 29, 29)
-    assert got[1] == dt.datetime(2020, 10, 27, 3, 24, 33)
-    assert got[2:] == [None, None]
+    assert got[0] == dt.datetime(1970, 1, 21, 1, 57, 51)
+    assert got[1] == dt.datetime(2024, 12, 24, 20, 15)
+    assert got[2:] == [None, None, None]
 
 
 def test_labels_do_not_depend_on_session_zone(spark):
-    df = spark.createDataFrame([(1611283392078,)], "ms bigint")
+    df = spark.createDataFrame([(1735071300123,)], "ms bigint")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         labels = df.select(*[c.alias(n) for n, c in period_labels(F.col("ms")).items()]).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert labels.year_month_day_hour == "2021012202"
+    assert labels.year_month_day_hour == "2024122420"
 
 
 def test_sequence_users(spark):
@@ -146,20 +146,20 @@ def test_sequence_users(spark):
 def test_enrichment_latest_and_as_of(spark):
     t0 = _ts("2024-01-01 00:00:00")
     updates = spark.createDataFrame(
-        [(0, "bob", "100", t0), (1, "lucy", "10", t0), (2, "bob", "200", t0 + dt.timedelta(minutes=10)),
-         (3, "eve", "n/a", t0)], "seq bigint, key string, value string, updated_at timestamp")
+        [(0, "oak", "40", t0), (1, "elm", "6", t0), (2, "oak", "70", t0 + dt.timedelta(minutes=10)),
+         (3, "fir", "n/a", t0)], "seq bigint, key string, value string, updated_at timestamp")
     facts = spark.createDataFrame(
-        [(t0 + dt.timedelta(minutes=1), "bob", 1), (t0 + dt.timedelta(minutes=2), "lucy", 5),
-         (t0 + dt.timedelta(minutes=3), "tom", 7), (t0 + dt.timedelta(minutes=11), "bob", 1),
-         (t0 + dt.timedelta(minutes=10), "bob", 1), (t0, "lucy", 1), (t0, "eve", 1)],
+        [(t0 + dt.timedelta(minutes=1), "oak", 1), (t0 + dt.timedelta(minutes=2), "elm", 5),
+         (t0 + dt.timedelta(minutes=3), "ash", 7), (t0 + dt.timedelta(minutes=11), "oak", 1),
+         (t0 + dt.timedelta(minutes=10), "oak", 1), (t0, "elm", 1), (t0, "fir", 1)],
         "received_at timestamp, key string, amount int")
     enriched, rejected = asof_enrich(facts, updates)
     got = sorted((r.received_at.minute, r.key, r.amount) for r in enriched.collect())
-    assert got == [(0, "lucy", 11), (1, "bob", 101), (2, "lucy", 15), (10, "bob", 201), (11, "bob", 201)]
-    assert [r.key for r in rejected.collect()] == ["eve"]
+    assert got == [(0, "elm", 7), (1, "oak", 41), (2, "elm", 11), (10, "oak", 71), (11, "oak", 71)]
+    assert [r.key for r in rejected.collect()] == ["fir"]
     latest, bad = broadcast_enrich(facts, latest_per_key(updates).select("key", "value"))
     assert sorted((r.key, r.amount) for r in latest.collect()) == \
-        [("bob", 201), ("bob", 201), ("bob", 201), ("lucy", 11), ("lucy", 15)]
+        [("elm", 7), ("elm", 11), ("oak", 71), ("oak", 71), ("oak", 71)]
     assert bad.count() == 1
 
 

@@ -83,16 +83,16 @@ def test_counter_replays_count_once(spark):
 
 
 def test_put_get_and_delete_rows(spark):
-    rows = [(1, "t", "k", "cf", "t1", "123", "put"), (2, "t", "k", "cf", "t2", "234", "put"),
-            (3, "t", "k", "cf", "t1", "9", "put"), (4, "t", "k", "cf", "t3", "", "put")]
+    rows = [(1, "t", "k", "cf", "height", "41", "put"), (2, "t", "k", "cf", "width", "77", "put"),
+            (3, "t", "k", "cf", "height", "9", "put"), (4, "t", "k", "cf", "note", "", "put")]
     df = spark.createDataFrame(rows, "seq bigint, table_name string, row_key string, family string, "
                                      "qualifier string, value string, op string")
     state, _ = wide.apply_mutations(df)
     got = wide.get_rows(state, spark.createDataFrame([("t", "k"), ("t", "none")], "table_name string, row_key string"),
-                        family="cf", column="t3").collect()
+                        family="cf", column="note").collect()
     by_key = {r.row_key: r for r in got}
-    assert dict(by_key["k"].info) == {"t1": "9", "t2": "234"} and by_key["k"].t3 == ""
-    assert dict(by_key["none"].info) == {} and by_key["none"].t3 == ""
+    assert dict(by_key["k"].info) == {"height": "9", "width": "77"} and by_key["k"].note == ""
+    assert dict(by_key["none"].info) == {} and by_key["none"].note == ""
     deleted = df.unionByName(spark.createDataFrame(
         [(5, "t", "k", None, None, None, "delete"), (6, "t", "missing", None, None, None, "delete")], df.schema))
     assert wide.apply_mutations(deleted)[0].count() == 0
