@@ -9,6 +9,8 @@ from streamlens.functions.times import dated
 from streamlens.operators.ordered import running_aggregate
 from streamlens.operators.records import decode_json_records
 from streamlens.operators.windows import tumbling
+from streamlens.session import run_folder
+from streamlens.sources.files import read_lines, read_lines_stream
 from streamlens.sources.quarantine import set_aside
 from streamlens.sources.tables import read_table
 
@@ -72,5 +74,17 @@ def decode_action_stream(lines: DataFrame) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the rolled action files, unparsed."""
-    from streamlens.sources.files import read_lines
     return read_lines(spark, path)
+
+
+def late_minute_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Minute counts of a folder of action files, read as a stream, oldest file first.
+
+    Each file is one batch. An action is dropped if its window closed in an
+    earlier batch; windows still open after the last file are not counted yet.
+    """
+    folder = run_folder(spark, "minute-counts")
+    counts = stream_minute_counts(decode_action_stream(read_lines_stream(spark, path, max_files_per_trigger=1)))
+    (counts.writeStream.format("parquet").option("path", f"{folder}/counts").option("checkpointLocation", f"{folder}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(counts.schema).parquet(f"{folder}/counts")
