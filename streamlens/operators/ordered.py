@@ -26,8 +26,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 BUCKET = "_bucket"
+# Buckets that are summed up together.
+RANGE = 1000
 
 
 def time_bucket(ts: Column, seconds: int) -> Column:
@@ -59,22 +62,35 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     staged = df.withColumn(BUCKET, bucket).withColumn("_v", value)
     inner = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     upto = 0 if inclusive else -1
-    staged = staged.withColumns({
-        "_in": agg("_v").over(inner.rowsBetween(Window.unboundedPreceding, upto)),
-        "_bucket_value": agg("_v").over(inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        "_rn": F.row_number().over(inner),
-    })
+    staged = staged.withColumn("_in", agg("_v").over(inner.rowsBetween(Window.unboundedPreceding, upto)))
     # One row per (key, bucket) carries the bucket's total to the buckets after it.
-    outer = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (staged.where(F.col("_rn") == 1)
-               .select(*keys, BUCKET, agg("_bucket_value").over(outer).alias("_before")))
-    joined = _join_back(staged, summary, keys)
-    if how == "sum":
-        result = F.when(F.col("_in").isNull() & F.col("_before").isNull(), F.lit(None)).otherwise(
-            F.coalesce("_in", F.lit(0)) + F.coalesce("_before", F.lit(0)))
-    else:
-        result = F.greatest("_in", "_before")
-    return joined.withColumn(out, result).drop(BUCKET, "_v", "_in", "_before", "_bucket_value", "_rn")
+    totals = df.withColumn(BUCKET, bucket).groupBy(*keys, BUCKET).agg(agg(value).alias("_total"))
+    joined = _join_back(staged, _before_buckets(totals, keys, how), keys)
+    return joined.withColumn(out, _combined(how, "_in", "_before")).drop(BUCKET, "_v", "_in", "_before")
+
+
+def _combined(how: str, first: str, second: str) -> Column:
+    """The sum or maximum of two amounts, of which either may be missing."""
+    if how == "max":
+        return F.greatest(first, second)
+    return F.coalesce(F.col(first) + F.col(second), first, second)
+
+
+def _before_buckets(totals: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Per key and bucket, ``_before``: the sum or maximum of all earlier buckets.
+
+    Numbered buckets are summed up in ranges first, so that no task orders
+    all buckets of a long history.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    before = lambda *part, by: Window.partitionBy(*part).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    if isinstance(totals.schema[BUCKET].dataType, StringType):
+        return totals.select(*keys, BUCKET, agg("_total").over(before(*keys, by=BUCKET)).alias("_before"))
+    ranged = totals.withColumn("_range", F.floor(F.col(BUCKET) / RANGE))
+    far = (ranged.groupBy(*keys, "_range").agg(agg("_total").alias("_sum"))
+           .select(*keys, "_range", agg("_sum").over(before(*keys, by="_range")).alias("_far")))
+    near = ranged.withColumn("_near", agg("_total").over(before(*keys, "_range", by=BUCKET)))
+    return near.join(far, [*keys, "_range"], "left").select(*keys, BUCKET, _combined(how, "_near", "_far").alias("_before"))
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

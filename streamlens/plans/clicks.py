@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.times import hour_label, period_labels
 from streamlens.operators import clicks as ck
-from streamlens.operators.ordered import running_aggregate, time_bucket
+from streamlens.operators.ordered import last_known, previous_row, running_aggregate, time_bucket
 from streamlens.session import run_folder, shared_root
 from streamlens.sources.quarantine import set_aside
 from streamlens.sources.tables import read_table
 
 # Arrival-order work is split into buckets of this many seconds of record time.
 ARRIVAL_BUCKET_SECONDS = 3600
+# Totals over a whole channel or topic take shorter ones, since all its rows of a bucket share a task.
+TOTAL_BUCKET_SECONDS = 10
 
 # Decoded columns a job needs: flags in arrival order, and user/channel/time only.
 FLAG_INPUT = [*ck.ARRIVAL, "channel_id", "user_id", "timestamp"]
@@ -119,6 +121,31 @@ def new_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                          first.alias("first_visitors"), (F.col("visitors") - first).alias("returning_visitors"))
 
 
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors first seen on a day, how many come back so many days later.
+
+    One row per visitor holds the days with clicks, at most one per calendar
+    day, so the clicks are shuffled once, already combined.
+    """
+    day = F.floor(F.col("timestamp") / 86_400_000).cast("int")
+    days = clicks(spark, data_dir, USER_TIME).groupBy("user_id").agg(F.collect_set(day).alias("days"))
+    first = F.array_min("days")
+    later = days.select(first.alias("first"), F.explode(F.transform("days", lambda d: d - first)).alias("days_after"))
+    return (later.groupBy("first", "days_after").agg(F.count("*").alias("visitors"))
+            .select(F.date_format(F.date_from_unix_date("first"), "yyyyMMdd").alias("cohort_day"), "days_after", "visitors"))
+
+
+def click_sessions(spark: SparkSession, data_dir: str, gap_ms: int = 1_800_000) -> DataFrame:
+    """Sessions of each visitor on each channel: clicks in event time without a gap above ``gap_ms``."""
+    pair = ["user_id", "channel_id"]
+    order, bucket = ck.event_time_order(ARRIVAL_BUCKET_SECONDS)
+    rows = previous_row(settled(clicks(spark, data_dir, FLAG_INPUT)), pair, order, bucket, F.struct("timestamp"), "previous")
+    opens = F.col("previous").isNull() | (F.col("timestamp") - F.col("previous.timestamp") > gap_ms)
+    rows = last_known(rows, pair, order, bucket, F.when(opens, F.col("timestamp")), "session_start")
+    return (rows.groupBy(*pair, "session_start").agg(F.max("timestamp").alias("session_end"), F.count("*").alias("clicks"))
+            .withColumn("duration_ms", F.col("session_end") - F.col("session_start")))
+
+
 def top_channels_daily(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The channels with the most visits on each day, ranked 1..top."""
     daily = (clicks(spark, data_dir, ["channel_id", "count", "timestamp"])
@@ -134,7 +161,7 @@ def channel_visits_running(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col(c) for c in ck.ARRIVAL]
     running = running_aggregate(settled(clicks(spark, data_dir, [*ck.ARRIVAL, "channel_id", "count"])),
                                 ["channel_id"], order,
-                                time_bucket(F.col("record_time"), ARRIVAL_BUCKET_SECONDS),
+                                time_bucket(F.col("record_time"), TOTAL_BUCKET_SECONDS),
                                 F.col("count"), "total", how="sum", inclusive=True)
     return running.select("partition", "offset", "channel_id", "count", F.col("total").cast("bigint"))
 
@@ -205,7 +232,7 @@ def late_clicks_by_hour(spark: SparkSession, data_dir: str, delay_ms: int = 5000
     """
     order = [F.col(c) for c in ck.ARRIVAL]
     traced = running_aggregate(settled(clicks(spark, data_dir, [*ck.ARRIVAL, "channel_id", "timestamp"])), [], order,
-                               time_bucket(F.col("record_time"), ARRIVAL_BUCKET_SECONDS),
+                               time_bucket(F.col("record_time"), TOTAL_BUCKET_SECONDS),
                                F.col("timestamp"), "_seen", how="max", inclusive=False)
     late = (F.col("timestamp") < F.col("_seen") - delay_ms)
     return (traced.select("channel_id", hour_label(F.col("timestamp")).alias("hour"),

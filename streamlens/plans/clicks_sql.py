@@ -221,3 +221,22 @@ SELECT year_month_day_hour AS hour, CAST(count(*) AS BIGINT) AS clicks,
        CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(DISTINCT channel_id) AS BIGINT) AS channels
 FROM clicks GROUP BY 1
 """
+
+VISITOR_RETENTION_SQL = VALID_CLICKS_CTE + r"""
+, days AS (SELECT DISTINCT user_id, CAST(make_timestamp("timestamp" * 1000) AS DATE) AS d FROM clicks),
+cohorts AS (SELECT user_id, min(d) AS f FROM days GROUP BY user_id)
+SELECT strftime(f, '%Y%m%d') AS cohort_day, CAST(d - f AS INTEGER) AS days_after, count(*) AS visitors
+FROM days JOIN cohorts USING (user_id) GROUP BY f, d
+"""
+
+CLICK_SESSIONS_SQL = VALID_CLICKS_CTE + r"""
+, gaps AS (
+  SELECT user_id, channel_id, "timestamp" AS t,
+    "timestamp" - lag("timestamp") OVER (PARTITION BY user_id, channel_id ORDER BY "timestamp") AS gap FROM clicks
+), numbered AS (
+  SELECT *, sum(CASE WHEN gap > 1800000 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY user_id, channel_id ORDER BY t RANGE UNBOUNDED PRECEDING) AS n FROM gaps
+)
+SELECT user_id, channel_id, min(t) AS session_start, max(t) AS session_end, count(*) AS clicks, max(t) - min(t) AS duration_ms
+FROM numbered GROUP BY user_id, channel_id, n
+"""

@@ -37,6 +37,13 @@ def dim_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(dim_updates(spark, data_dir)).select("key", "value", "updated_at", "updates")
 
 
+def dim_snapshot_as_of(spark: SparkSession, data_dir: str, instant: str = "2025-01-01 00:00:00+00:00") -> DataFrame:
+    """The dimension as it stood at an instant: each key's last update by then, taken whole."""
+    known = dim_updates(spark, data_dir).where(F.col("updated_at") <= F.lit(instant).cast("timestamp"))
+    last = F.max_by(F.struct("value", "updated_at"), F.struct("updated_at", "seq"))
+    return known.groupBy("key").agg(last.alias("last")).select("key", "last.*")
+
+
 def broadcast_enrich_facts(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Facts plus the latest integer dimension value of their key; facts it cannot be added to are set aside."""
     dim = latest_per_key(dim_updates(spark, data_dir).select("key", "value", "seq")).select("key", "value")

@@ -232,3 +232,8 @@ FROM (SELECT seq, any_value(table_name) AS table_name, any_value(row_key) AS row
 WHERE op = 'increment' AND regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+DIM_SNAPSHOT_AS_OF_SQL = r"""
+SELECT key, value, updated_at FROM dim_updates WHERE updated_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY updated_at DESC, seq DESC) = 1
+"""

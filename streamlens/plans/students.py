@@ -55,7 +55,7 @@ def student_late_records(spark: SparkSession, data_dir: str, delay_seconds: int
     """Records per event-time hour, and those behind the 10-second watermark in arrival order."""
     rows = student_rows(spark, data_dir, with_arrival=True).where(F.col("event_time").isNotNull())
     order = [F.col(c) for c in ARRIVAL]
-    traced = running_aggregate(rows, [], order, time_bucket(F.col("record_time"), 3600),
+    traced = running_aggregate(rows, [], order, time_bucket(F.col("record_time"), 10),
                                F.unix_micros("event_time"), "_seen", how="max", inclusive=False)
     late = F.unix_micros("event_time") < F.col("_seen") - delay_seconds * 1_000_000
     traced = traced.withColumn("_late", F.coalesce(late, F.lit(False)).cast("int"))

@@ -24,6 +24,8 @@ CASES = [
     (clicks.topic_partition_report, clicks_sql.TOPIC_PARTITION_REPORT_SQL),
     (clicks.click_reject_counts, clicks_sql.CLICK_REJECT_COUNTS_SQL),
     (clicks.click_retry_copies, clicks_sql.CLICK_RETRY_COPIES_SQL),
+    (clicks.visitor_retention, clicks_sql.VISITOR_RETENTION_SQL),
+    (clicks.click_sessions, clicks_sql.CLICK_SESSIONS_SQL),
     (clicks.active_users_hourly, clicks_sql.ACTIVE_USERS_HOURLY_SQL),
 ]
 

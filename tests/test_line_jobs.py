@@ -12,6 +12,7 @@ CASES = [
     (sensors.global_window_running, lines_sql.GLOBAL_WINDOW_RUNNING_SQL),
     (facts.fact_lines_parse, lines_sql.FACT_LINES_PARSE_SQL),
     (facts.dim_snapshot, lines_sql.DIM_SNAPSHOT_SQL),
+    (facts.dim_snapshot_as_of, lines_sql.DIM_SNAPSHOT_AS_OF_SQL),
     (facts.broadcast_enrich_facts, lines_sql.BROADCAST_ENRICH_SQL),
     (facts.keyed_broadcast, lines_sql.KEYED_BROADCAST_SQL),
     (facts.unmatched_fact_keys, lines_sql.UNMATCHED_FACT_KEYS_SQL),
