@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.llm import words
@@ -21,6 +21,8 @@ PERCENT = 80
 FIRST_SPLIT = 6
 # Members of one block of a group, and queries that meet a block in one task.
 BLOCK, QUERIES = 64, 512
+# Rounds of grouping go on while at least one in so many drawn pairs is similar.
+LEAST_SHARE = 20
 FACTORS = words.mixed(np.arange(1, WORDS + 1))
 
 
@@ -54,42 +56,35 @@ def wrapped_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def set_ids(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One number for each set, the same for equal sets."""
-    return words.mixed(wrapped_sums(words.mixed(shingles), counts) + counts.astype(np.uint64)).view(np.int64)
+    """One even number for each set, the same for equal sets."""
+    return words.mixed(wrapped_sums(words.mixed(shingles), counts) + counts.astype(np.uint64)).view(np.int64) & ~1
 
 
-def match_keys(shingles: np.ndarray, counts: np.ndarray, size_class: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two similar sets of a size class share at least one, with the place of the set.
+def match_keys(shingles: np.ndarray, counts: np.ndarray, size_class: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of each set, the place of the set, and how many keys of a set need not be looked up.
 
-    Small sets give their first shingles in the order of the hashes: all but as
-    many as two similar sets must share, and one more. Larger sets are cut into
-    segments of the hash range, several shingles each. Similar sets differ in at
-    most a quarter as many shingles as either has, and so in no more segments;
-    of one more than that, the fullest first, one segment must be equal in both.
-    Texts that merely share a passage hardly ever agree on a whole segment.
+    A small set's keys are its shingles. Larger sets are cut into segments of the
+    hash range, each a key of several shingles. Two similar sets of a size class
+    lack at most a known number of each other's keys, so among one more than that
+    number, in any order that both follow, they share a key. The rest is spare.
     """
     rows = np.repeat(np.arange(len(counts)), counts)
     split = size_class >= FIRST_SPLIT
-    place = np.arange(len(shingles)) - np.repeat(np.cumsum(counts) - counts, counts)
-    single = ~split[rows] & (place <= (counts * (100 - PERCENT) // 100)[rows])
+    single = ~split[rows]
     keys, where = [words.mixed(shingles[single]) + size_class[rows[single]].astype(np.uint64)], [rows[single]]
-    large = split[rows]
-    if large.any():
-        rows, shingles = rows[large], shingles[large]
+    if split.any():
+        rows, shingles = rows[~single], shingles[~single]
         segments = (3 << size_class.astype(np.uint64)) // np.uint64(4)
         segment = (shingles >> np.uint64(32)) * segments[rows] >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], (rows[1:] != rows[:-1]) | (segment[1:] != segment[:-1])]))
         sizes = np.diff(np.concatenate([starts, [len(rows)]]))
         rows, segment = rows[starts], segment[starts]
-        found = words.mixed(wrapped_sums(words.mixed(shingles), sizes) + (segment << np.uint64(8)) + size_class[rows].astype(np.uint64))
-        order = np.lexsort((found, -sizes, rows))
-        rows, found = rows[order], found[order]
-        per_row = np.bincount(rows, minlength=len(counts))
-        place = np.arange(len(rows)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
-        taken = place <= (counts * (100 - PERCENT) // PERCENT)[rows]
-        keys.append(found[taken])
-        where.append(rows[taken])
-    return np.concatenate(keys), np.concatenate(where)
+        keys.append(words.mixed(wrapped_sums(words.mixed(shingles), sizes) + (segment << np.uint64(8)) + size_class[rows].astype(np.uint64)))
+        where.append(rows)
+    keys, where = np.concatenate(keys), np.concatenate(where)
+    # A shingle that one set lacks changes one key; with J = 0.8 a set lacks a fifth of its own, and both differ in a quarter.
+    lacking = np.where(split, counts * (100 - PERCENT) // PERCENT, counts * (100 - PERCENT) // 100)
+    return keys, where, np.bincount(where, minlength=len(counts)) - lacking - 1
 
 
 def distinct_sets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -112,45 +107,64 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def deal_keys(buckets: int):
-    """Blocks of (key, set) by bucket of the key; a key that a slice has several times is open no more."""
+    """Blocks of keys by bucket, each key with the place of its set in the block's list of sets.
+
+    Sets come twice, for their own size class and, if a similar set may be in
+    it, for the next; the lowest bit of ``node`` tells which. A key that a slice
+    of the texts has several times is settled there, and one set stands for it.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, shingles, counts in distinct_sets(batch["text"]):
                 own = np.frexp(counts.astype(float))[1] - 1
                 further = counts * 100 // PERCENT >= 2 << own
-                keys, rows = match_keys(shingles, counts, own)
-                more, others = match_keys(shingles[np.repeat(further, counts)], counts[further], own[further] + 1)
-                keys, nodes = np.concatenate([keys, more]), np.concatenate([ids[rows], ids[further][others]])
-                order = np.lexsort((nodes, keys))
-                keys, nodes = keys[order], nodes[order]
+                keys, rows, spare = match_keys(shingles, counts, own)
+                more, others, spare_more = match_keys(shingles[np.repeat(further, counts)], counts[further], own[further] + 1)
+                ids = np.concatenate([ids & ~1, ids[further] | 1])
+                keys, rows = np.concatenate([keys, more]), np.concatenate([rows, others + len(counts)])
+                if len(ids):
+                    yield block(int(ids[0]) % buckets, "spare", np.concatenate([spare, spare_more]), np.arange(len(ids)), ids)
+                order = np.argsort(keys, kind="stable")
+                keys, rows = keys[order], rows[order]
                 same = np.concatenate([[False], keys[1:] == keys[:-1]])[:len(keys)]
                 shared = same | np.concatenate([same[1:], [False]])[:len(keys)]
+                bucket, short = bucketed(keys, buckets)
                 if shared.any():
-                    yield block(int(keys[0]) % buckets, True, keys[shared], nodes[shared])
-                keys, nodes = keys[~same], nodes[~same]
-                bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+                    yield block(int(keys[0]) % buckets, "shared", (bucket << 32 | short)[shared], rows[shared], ids)
+                bucket, short, rows = bucket[~same], short[~same], rows[~same]
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 for i in np.flatnonzero(np.diff(cuts)):
-                    yield block(int(i), False, keys[cuts[i]:cuts[i + 1]], nodes[cuts[i]:cuts[i + 1]])
+                    yield block(int(i), "open", short[cuts[i]:cuts[i + 1]].astype(np.uint32), rows[cuts[i]:cuts[i + 1]], ids)
     return deal
 
 
-def block(bucket: int, found: bool, keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([found]), pa.array([keys.tobytes()]), pa.array([nodes.tobytes()])],
-                                      ["bucket", "found", "keys", "nodes"])
+def bucketed(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each key and 32 bits within it. Keys that then coincide cost a comparison and change no result."""
+    whole = (keys >> np.uint64(32)) * np.uint64(buckets)
+    return (whole >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def block(bucket: int, kind: str, keys: np.ndarray, places: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    used, places = np.unique(places, return_inverse=True)
+    values = [keys.tobytes(), places.astype(np.uint16).tobytes(), ids[used].tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([kind]), *(pa.array([v], pa.binary()) for v in values)],
+                                      ["bucket", "kind", "keys", "places", "sets"])
 
 
 def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys that more than one set has, with all their sets."""
+    """(key, node) of the keys that more than one set has, and (spare, node) of all sets."""
     keys, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    found = lambda key, node, spare: pa.RecordBatch.from_arrays([pa.array(key, pa.int64()), pa.array(node), pa.array(spare, pa.int64())], ["key", "node", "spare"])
     for batch in batches:
         for row in batch.to_pylist():
-            parts = [np.frombuffer(row[c], np.int64) for c in ("keys", "nodes")]
-            if row["found"]:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in parts], ["key", "node"])
+            node = np.frombuffer(row["sets"], np.int64)[np.frombuffer(row["places"], np.uint16)]
+            if row["kind"] == "open":
+                keys.append(np.frombuffer(row["keys"], np.uint32) | np.int64(row["bucket"] << 32))
+                nodes.append(node)
+            elif row["kind"] == "shared":
+                yield found(np.frombuffer(row["keys"], np.int64), node, [None] * len(node))
             else:
-                keys.append(parts[0])
-                nodes.append(parts[1])
+                yield found([None] * len(node), node, np.frombuffer(row["keys"], np.int64))
     keys, nodes = np.concatenate(keys), np.concatenate(nodes)
     order = np.lexsort((nodes, keys))
     keys, nodes = keys[order], nodes[order]
@@ -158,7 +172,23 @@ def shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, nodes = keys[new], nodes[new]
     same = np.concatenate([[False], keys[1:] == keys[:-1]])[:len(keys)]
     shared = same | np.concatenate([same[1:], [False]])[:len(keys)]
-    yield pa.RecordBatch.from_arrays([pa.array(keys[shared]), pa.array(nodes[shared])], ["key", "node"])
+    yield found(keys[shared], nodes[shared], [None] * int(shared.sum()))
+
+
+def telling_keys(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """(key, node) of the rarest keys of each set, as many as similar sets must share one of.
+
+    Keys that no other set has are the rarest of all. A text with many of these
+    has none left to look up, however common the passages are that it contains.
+    """
+    shared = found.where("key IS NOT NULL").select("key", "node").distinct()
+    spare = found.where("key IS NULL").groupBy("node").agg(F.min("spare").alias("spare"))
+    held = shared.groupBy("node").count().join(spare, "node").where("count > spare").select("node", (F.col("count") - F.col("spare")).alias("needed"))
+    held = scratch.store(shared.join(held, "node"))
+    ranked = Window.partitionBy("node").orderBy("sets", "key")
+    return (held.join(shared.groupBy("key").agg(F.count("*").alias("sets")), "key")
+            .withColumn("rank", F.row_number().over(ranked)).where("rank <= needed")
+            .select("key", F.col("node").bitwiseAND(F.lit(-2)).alias("node")))
 
 
 def packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,9 +251,9 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     each keep their row, and rows without id get a null component unless a text
     they link with has an id.
 
-    Texts with equal sets are one node. Nodes that share a key join the group of
-    the smallest such node if they are similar to it, again and again while this
-    finds links; so groups of near copies form without comparing all pairs. What
+    Texts with equal sets are one node. Each node is compared with one node of
+    another group that it shares a key with, drawn anew in every round, and their
+    groups become one if the two are similar, while this finds links; so groups of near copies form without comparing all pairs. What
     is left is the search between groups: a node is a query to the other groups
     it shares a key with, the union of a group's shingles bounds what the query
     can have in common with any member, and only groups that can hold a match
@@ -235,20 +265,22 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     texts = source.select("text").where("text IS NOT NULL")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    postings = scratch.store(
-        texts.mapInArrow(deal_keys(buckets), "bucket int, found boolean, keys binary, nodes binary")
-        .repartitionById(buckets, "bucket").mapInArrow(shared_keys, "key long, node long"))
+    found = scratch.store(texts.mapInArrow(deal_keys(buckets), "bucket int, kind string, keys binary, places binary, sets binary")
+                          .repartitionById(buckets, "bucket").mapInArrow(shared_keys, "key long, node long, spare long"))
+    postings = scratch.store(telling_keys(found, scratch))
     nodes = postings.select("node").distinct()
     sets = scratch.store(texts.mapInArrow(packed_sets, "node long, upper binary, lower binary").join(nodes, "node").dropDuplicates(["node"]))
     members = scratch.store(postings.select("node", F.col("node").alias("group")).distinct())
-    links = None
+    links, round_number = None, 0
     while True:
         # Keys whose sets are all in one group have nothing more to tell.
         grouped = postings.join(members, "node")
-        leaders = grouped.groupBy("key").agg(F.min(F.struct("group", "node")).alias("leader"), F.max("group").alias("last")).where("leader.group < last")
-        postings = scratch.store(grouped.join(leaders, "key").select("key", "node", "group", F.col("leader.group").alias("other"), F.col("leader.node").alias("leader")))
-        pairs = postings.where("group <> other").groupBy(F.col("node").alias("a")).agg(F.min(F.struct("other", "leader")).alias("b")).select("a", F.col("b.leader").alias("b"))
-        pairs = scratch.store(pairs)
+        drawn = F.xxhash64("node", F.lit(round_number))
+        leaders = (grouped.groupBy("key").agg(F.min(F.struct(drawn.alias("drawn"), "node", "group")).alias("leader"), F.min("group").alias("least"), F.max("group").alias("last"))
+                   .where("least < last"))
+        postings = scratch.store(grouped.join(leaders, "key").select("key", "node", "group", F.col("leader.node").alias("leader"), F.col("leader.group").alias("other")))
+        drawn = F.xxhash64("node", "leader", F.lit(round_number))
+        pairs = scratch.store(postings.where("group <> other").groupBy(F.col("node").alias("a")).agg(F.min_by("leader", drawn).alias("b")))
         asked = pairs.count()
         found = scratch.store(pairs.join(prefixed(sets, "a"), "a").join(prefixed(sets, "b"), "b")
                               .select("a", "b", "a_upper", "a_lower", "b_upper", "b_lower").mapInArrow(verify, "a long, b long"))
@@ -256,10 +288,10 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         links = found if links is None else links.union(found)
         if linked:
             members = regrouped(members, links, scratch)
-        if 2 * linked <= asked:
+        postings, round_number = postings.select("key", "node"), round_number + 1
+        if LEAST_SHARE * linked <= asked:
             break
-        postings = postings.select("key", "node")
-    links = scratch.store(links.union(links_between(postings.select("key", "node"), members, sets, scratch)))
+    links = scratch.store(links.union(links_between(postings, members, sets, scratch)))
     members = regrouped(members, links, scratch)
     described = scratch.store(source.mapInArrow(describe, docs_schema(source)))
     classes = described.groupBy("node", "size").agg(F.min("id").alias("least")).join(members, "node", "left")

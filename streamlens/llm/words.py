@@ -44,7 +44,7 @@ def powers(base: np.uint64, size: int) -> np.ndarray:
 POWER, INVERSE = powers(BASE, CHUNK_BYTES), powers(BASE_INVERSE, CHUNK_BYTES)
 
 
-def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, most: int = SLICE_BYTES, most_rows: int = 1 << 15) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, row offsets into them) of successive rows; null is empty."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -52,7 +52,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int,
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1)
+        end = min(first + most_rows, max(first + 1, int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 

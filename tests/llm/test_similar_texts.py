@@ -61,7 +61,7 @@ def test_repeated_rows_and_empty_table(spark):
     assert similar_texts.link_texts(df.limit(0)).count() == 0
 
 
-def test_similar_sets_share_a_key():
+def test_similar_sets_share_more_keys_than_they_spare():
     rng = np.random.default_rng(1)
     for size in [*range(1, 90), 127, 128, 129, 200, 500, 1023, 1025, 3000]:
         first = np.unique(words.mixed(rng.integers(0, 1 << 62, size)))
@@ -69,9 +69,11 @@ def test_similar_sets_share_a_key():
             other = np.sort(np.delete(first, rng.choice(size, dropped, replace=False)))
             added = min(dropped, (100 * len(other) - 80 * size) // 80)
             other = np.unique(np.concatenate([other, words.mixed(rng.integers(0, 1 << 62, max(0, added)))]))
-            keys = []
+            keys, needed = [], []
             for s in (first, other):
                 own = int(np.log2(len(s)))
-                classes = [own] + [own + 1] * (len(s) * 100 // 80 >= 2 << own)
-                keys.append({k for c in classes for k in similar_texts.match_keys(s, np.array([len(s)]), np.array([c]))[0].tolist()})
-            assert keys[0] & keys[1], (size, dropped)
+                found = [similar_texts.match_keys(s, np.array([len(s)]), np.array([c])) for c in [own] + [own + 1] * (len(s) * 100 // 80 >= 2 << own)]
+                keys.append([set(f[0].tolist()) for f in found])
+                needed.append([f[2][0] for f in found])
+            # In the size class that both have, each shares more keys than it has to spare.
+            assert any(len(a & b) > max(x, y) for a, x in zip(keys[0], needed[0]) for b, y in zip(keys[1], needed[1])), (size, dropped)
