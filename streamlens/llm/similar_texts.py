@@ -317,10 +317,18 @@ def regrouped(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFra
 
 
 def links_between(postings: DataFrame, members: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Links of nodes to groups other than their own that they share a key with."""
-    grouped = postings.join(members, "node")
-    others = grouped.select("key", F.col("group").alias("other")).distinct()
-    queries = scratch.store(grouped.join(others, "key").where("other < group").select("node", "other").distinct())
+    """Links of nodes to groups other than their own that they share a key with.
+
+    A group is asked only if, of its members with that key, some may be near
+    enough in size: similar sets differ by a fifth of the larger one at most.
+    """
+    sized = sets.select("node", (F.octet_length("upper") / 4).alias("size"))
+    grouped = postings.join(members, "node").join(sized, "node")
+    others = grouped.groupBy("key", F.col("group").alias("other")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    near = (F.col("other") < F.col("query.group")) & (100 * F.col("most") >= PERCENT * F.col("size")) & (PERCENT * F.col("least") <= 100 * F.col("size"))
+    left, right = grouped.alias("query"), others.alias("group")
+    pairs = left.join(right, (F.col("query.key") == F.col("group.key")) & near)
+    queries = scratch.store(pairs.select("node", "other").distinct())
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     parts = queries.groupBy("other").agg(F.ceil(F.count("*") / QUERIES).alias("parts")).withColumnRenamed("other", "group").join(sizes, "group")
     spread = lambda name, size: F.pmod(F.xxhash64(name), F.col(size))
