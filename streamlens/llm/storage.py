@@ -11,8 +11,8 @@ class Scratch:
     """Tables that one run of an operator writes and reads again.
 
     Writing a table cuts the lineage: later steps reread files instead of
-    repeating shuffles, also after executors are lost. ``drop`` removes a table
-    of this run once no later step reads it.
+    repeating shuffles, also after executors are lost. The tables stay until the
+    shared folder is cleared.
     """
 
     def __init__(self, df: DataFrame, name: str):
@@ -25,9 +25,3 @@ class Scratch:
         self.count += 1
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
-
-    def drop(self, number: int) -> None:
-        """Remove the table that the given call of ``store``, counted from 0, wrote."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{number}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
