@@ -1,10 +1,10 @@
-"""Main text of web pages, with the noise of a site found by a tree of its pages' styles."""
+"""Main text of web pages, with the noise of a site found by a tree of its pages' sections."""
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -15,9 +15,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from streamlens.llm.storage import Scratch
 from streamlens.sources.tables import read_table
 
-# Elements on fewer pages than this tell nothing about a site's template.
+# Sections on fewer pages than this tell nothing about a site's template.
 LEAST_PAGES = 10
-# Branches below this importance are removed.
+# What more than this share of a section's pages show there is repeated.
+REPEATED = 1 / 3
+# Repeated contents are removed from sections in which fewer pages than this share have contents of their own.
 LEAST_IMPORTANCE = 0.5
 
 # Elements that never hold a page's article.
@@ -29,6 +31,8 @@ NOISE_WORDS = set("""ad ads advert adverts advertisement sponsor sponsored promo
 ARTICLE = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
+# The end of a path below its section: headings, paragraphs, tables and plain lists are parts of the text around them.
+FLOW = re.compile(r"(?:(?:^|>)(?:(?:p|h[1-6]|hgroup|li|dt|dd|table|caption|thead|tbody|tfoot|tr|td|th|blockquote|pre|figure|figcaption|details|summary)(?:\.[^>]*)?|ul|ol|dl))+$")
 # Elements that a following sibling of the given kinds ends without an end tag.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 
@@ -38,10 +42,9 @@ class Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open block elements: name, label in the path, whether noise, labels of their children.
-        self.open: list[tuple[str, str, bool, list[str]]] = [("", "", False, [])]
+        # Open block elements: name, label in the path, whether noise.
+        self.open: list[tuple[str, str, bool]] = [("", "", False)]
         self.blocks: list[tuple[str, str]] = []
-        self.styles: list[tuple[str, str]] = []
         self.text: list[str] = []
 
     def handle_starttag(self, name, attributes):
@@ -59,9 +62,7 @@ class Page(HTMLParser):
         inside = any(o[0] in ARTICLE for o in self.open)
         noise = self.open[-1][2] or name in NOISE or name == "header" and not inside or bool(
             said & NOISE_WORDS and name not in ("html", "body", *ARTICLE)) or any(k == "hidden" for k, _ in attributes)
-        label = ".".join([name, *sorted(said)])
-        self.open[-1][3].append(label)
-        self.open.append((name, label, noise, []))
+        self.open.append((name, ".".join([name, *sorted(said)]), noise))
 
     def handle_endtag(self, name):
         if name in INLINE:
@@ -85,11 +86,7 @@ class Page(HTMLParser):
             self.blocks.append((self.path(), text))
 
     def close_last(self) -> str:
-        name, _, noise, children = self.open[-1]
-        if not noise and children:
-            self.styles.append((self.path(), " ".join(children)))
-        self.open.pop()
-        return name
+        return self.open.pop()[0]
 
 
 def read_page(html: str) -> Page:
@@ -97,9 +94,6 @@ def read_page(html: str) -> Page:
     page.feed(html)
     page.close()
     page.end_block()
-    while len(page.open) > 1:
-        page.close_last()
-    page.styles.append(("", " ".join(page.open[0][3])))
     return page
 
 
@@ -108,58 +102,53 @@ def marked(path: str) -> bool:
     return any(step.split(".")[0] in ARTICLE for step in path.split(">"))
 
 
+def sections(page: Page) -> dict[str, int]:
+    """The sections of a page outside its marked article, each with a number for its elements and their texts."""
+    held: dict[str, list[str]] = {}
+    for path, text in page.blocks:
+        if not marked(path):
+            section = FLOW.sub("", path)
+            held.setdefault(section, [section]).append(" ".join(step.split(".")[0] for step in path[len(section):].split(">")) + "\t" + text)
+    return {section: int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True) for section, parts in held.items()}
+
+
 def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each text block and each element with children: its path, and what it holds as a number."""
+    """One row for each section of each page."""
     for batch in batches:
         rows = []
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page = read_page(html or "")
-            for kind, found in (("content", page.blocks), ("style", page.styles)):
-                rows += [(host, path, kind, zlib.crc32(value.encode("utf-8", "replace"))) for path, value in found]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.string(), pa.string(), pa.int64()))],
-                                         ["host", "path", "kind", "value"])
-
-
-def spread(found: DataFrame, *keys: str) -> DataFrame:
-    """How evenly the values of each node are spread: 0 if all are the same, 1 if all differ.
-
-    This is the entropy of the values relative to its greatest possible value.
-    Nodes seen too rarely to tell are left out.
-    """
-    n = F.sum("count")
-    return (found.groupBy(*keys, "kind", "value").agg(F.sum("count").alias("count"))
-            .groupBy(*keys, "kind").agg(n.alias("n"), (1 - F.sum(F.col("count") * F.log("count")) / (n * F.log(n))).alias("spread"))
-            .where(F.col("n") >= LEAST_PAGES).drop("n"))
+        for host, number, html in zip(*(batch[c].to_pylist() for c in ("host", "page", "html"))):
+            rows += [(host, number, section, value) for section, value in sections(read_page(html or "")).items()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.int64(), pa.string(), pa.int64()))],
+                                         ["host", "page", "section", "value"])
 
 
-def noisy_branches(pages: DataFrame) -> DataFrame:
-    """``host`` and ``noise``, the paths of little importance on its pages; only hosts that have any.
+def repeated_contents(pages: DataFrame) -> DataFrame:
+    """``host`` and ``noise``, the contents of sections that are its template; only hosts that have any.
 
-    The pages of a host form one tree. A text node counts as much as its
-    contents differ, together with how much its parent's arrangement differs:
-    templates repeat both, articles neither. A branch goes if it is unimportant
-    on its host and, as far as other sites share its path, over all sites too.
+    The pages of a host form one tree, in which equal pages count once. Contents
+    are repeated if a large share of the section's pages show them, arranged
+    alike. They go if most pages have nothing else in the section, on their host
+    and, as far as other sites have such a section, over all sites too. These
+    are shares of pages, so they do not depend on how large a host is, and what
+    few pages share, such as a copied article, never goes.
     """
-    found = Scratch(pages, "page-styles").store(
-        pages.select("host", "html").mapInArrow(nodes, "host string, path string, kind string, value long").groupBy("host", "path", "kind", "value").count())
-    paths = found.where("kind = 'content'").select("host", "path").distinct().withColumn("parent", F.regexp_replace("path", ">?[^>]*$", ""))
-
-    def importance(name: str, *keys: str) -> DataFrame:
-        both = spread(found, *keys)
-        content = both.where("kind = 'content'").select(*keys, F.col("spread").alias("content"))
-        style = both.where("kind = 'style'").select(*keys[:-1], F.col("path").alias("parent"), F.col("spread").alias("style"))
-        known = paths.select(*keys, "parent").distinct().join(content, list(keys)).join(style, [*keys[:-1], "parent"], "left")
-        return known.select(*keys, ((F.col("content") + F.coalesce("style", "content")) / 2).alias(name))
-
-    judged = paths.join(importance("own", "host", "path"), ["host", "path"], "left").join(importance("all", "path"), "path", "left")
-    return judged.where(F.greatest("own", "all") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_set("path").alias("noise"))
+    found = Scratch(pages, "page-sections").store(
+        pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(nodes, "host string, page long, section string, value long")
+        .distinct().groupBy("host", "section", "value").count())
+    sizes = found.groupBy("host", "section").agg(F.sum("count").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    repeated = (found.where(F.col("count") > LEAST_PAGES * REPEATED).join(sizes, ["host", "section"]).where(F.col("count") > F.col("n") * REPEATED)
+                .groupBy("host", "section").agg(F.sum("count").alias("repeated"), F.collect_list("value").alias("values")))
+    judged = sizes.join(repeated, ["host", "section"], "left")
+    over_all = judged.groupBy("section").agg((1 - F.sum(F.coalesce("repeated", F.lit(0))) / F.sum("n")).alias("all"))
+    return (judged.where("values IS NOT NULL").join(over_all, "section").where(F.greatest(1 - F.col("repeated") / F.col("n"), "all") < LEAST_IMPORTANCE)
+            .groupBy("host").agg(F.flatten(F.collect_list("values")).alias("noise")))
 
 
 def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Replace each page's html by ``text``, its main text, one line for each block.
 
     Menus, page headers and footers, side bars, notices, adverts, forms, scripts
-    and readers' comments go by the names of their elements; further branches go
+    and readers' comments go by the names of their elements; further sections go
     where the site's tree shows them to be template, except inside an element
     that the page marks as its article. Character references are decoded and
     white space within a block, line breaks too, is one space. A null page gives
@@ -169,14 +158,15 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
     kept = [c for c in pages.columns if c not in (html_col, "text")]
     host = F.lower(F.coalesce(F.regexp_extract(F.col(f"`{url_col}`"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     source = pages.select(F.struct(*[f"`{c}`" for c in kept]).alias("row"), F.col(f"`{html_col}`").alias("html"), host.alias("host"))
-    source = source.join(Scratch(pages, "page-noise").store(noisy_branches(source)), "host", "left").select("row", "html", "noise")
+    source = source.join(Scratch(pages, "page-noise").store(repeated_contents(source)), "host", "left").select("row", "html", "noise")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for html, noise in zip(batch["html"].to_pylist(), batch["noise"].to_pylist()):
-                gone = set(noise or ())
-                texts.append("\n".join(text for path, text in read_page(html or "").blocks if path not in gone or marked(path)))
+                page = read_page(html or "")
+                gone = {section for section, value in sections(page).items() if value in noise} if noise else ()
+                texts.append("\n".join(text for path, text in page.blocks if marked(path) or FLOW.sub("", path) not in gone))
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
 
     return source.mapInArrow(write, StructType([source.schema["row"], StructField("text", StringType())])).select("row.*", "text")

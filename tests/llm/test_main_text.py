@@ -31,5 +31,22 @@ def test_template_without_telling_names(spark):
     assert all(found[100 + i] == f"The same article\nNews {i}" for i in range(60))
 
 
+def test_fixed_layout_keeps_articles_at_every_size(spark):
+    """Copies, recurring headings and table cells stay whole, however many pages a host has."""
+    texts, rows = {}, []
+    for size in (12, 100, 1500):
+        for i in range(size):
+            story = 0 if i % 4 == 0 else i
+            texts[len(rows)] = f"Title {i}\nSummary\nstory {story}\nPrice\nyes"
+            rows.append((len(rows), f"http://host{size}.example/{i}", f"<div class=top>Welcome</div><div class=post><h1>Title {i}</h1><div class=content>"
+                         f"<h2>Summary</h2><p>story {story}</p><table><tr><td>Price<td>yes</table></div></div>"))
+    # Many fetches of one page do not make it a template.
+    for i in range(40):
+        texts[len(rows)] = "Only page"
+        rows.append((len(rows), "http://single.example/", "<div class=single>Only page</div>"))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract(df).collect()} == texts
+
+
 def test_paths_name_blocks_only():
     assert read_page("<div class='b a'><span>x</span><p>y</div>z").blocks == [("div.a.b", "x"), ("div.a.b>p", "y"), ("", "z")]
