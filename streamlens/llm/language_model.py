@@ -13,8 +13,6 @@ from streamlens.llm import words
 from streamlens.llm.storage import Scratch
 from streamlens.sources.tables import read_table
 
-# Restaurants of the lower level: the previous word, hashed.
-CONTEXTS = 1 << 16
 # Discount and strength of the contexts' restaurants and of the one above them all.
 DISCOUNT, STRENGTH = 0.8, 1.0
 TOP_DISCOUNT, TOP_STRENGTH = 0.7, 10.0
@@ -32,7 +30,12 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     order = np.argsort(np.concatenate([rows, np.arange(size)]), kind="stable")
     hashes, rows = np.concatenate([hashes, np.full(size, END)])[order], np.concatenate([rows, np.arange(size)])[order]
     before = np.concatenate([[END], hashes[:-1]])[:len(hashes)]
-    return hashes, (before >> np.uint64(20)).astype(np.int64) % CONTEXTS, rows
+    return hashes, before, rows
+
+
+def share(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash; greater hashes have no smaller buckets."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
 def deal(frequent: np.ndarray, buckets: int):
@@ -41,21 +44,21 @@ def deal(frequent: np.ndarray, buckets: int):
         for batch in batches:
             for first, end, data, offsets in words.slices(batch["text"]):
                 hashes, contexts, rows = tokens(data, offsets)
-                place = np.where(np.isin(hashes, frequent), contexts % PLACES, 0).astype(np.uint64)
-                bucket = ((words.mixed(hashes + place) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-                order = np.lexsort((contexts << 16 | rows, hashes, bucket))
-                hashes, pairs, bucket = hashes[order], (contexts << 16 | rows)[order], bucket[order]
-                new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (pairs[1:] != pairs[:-1]) | (bucket[1:] != bucket[:-1])]))
+                place = np.where(np.isin(hashes, frequent), contexts % np.uint64(PLACES), np.uint64(0))
+                bucket = share(words.mixed(hashes + place), buckets)
+                order = np.lexsort((rows, contexts, hashes, bucket))
+                hashes, contexts, rows, bucket = (x[order] for x in (hashes, contexts, rows, bucket))
+                new = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (contexts[1:] != contexts[:-1]) | (rows[1:] != rows[:-1]) | (bucket[1:] != bucket[:-1])]))
                 seen = np.diff(np.concatenate([new, [len(hashes)]]))
-                hashes, pairs, bucket = hashes[new], pairs[new], bucket[new]
+                hashes, contexts, rows, bucket = (x[new] for x in (hashes, contexts, rows, bucket))
                 numbers = batch["number"].slice(first, end - first).to_numpy()
                 learned = batch["learn"].slice(first, end - first).to_numpy(zero_copy_only=False)
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 for i in np.flatnonzero(np.diff(cuts)):
                     part = slice(cuts[i], cuts[i + 1])
                     word, lengths = np.unique(hashes[part], return_counts=True)
-                    used, rows = np.unique(pairs[part] & 0xFFFF, return_inverse=True)
-                    columns = [word, lengths.astype(np.uint32), (pairs[part] >> 16).astype(np.uint16), rows.astype(np.uint16),
+                    used, place = np.unique(rows[part], return_inverse=True)
+                    columns = [word, lengths.astype(np.uint32), contexts[part], place.astype(np.uint16),
                                seen[part].astype(np.uint32), numbers[used], learned[used].astype(np.uint8)]
                     yield pa.RecordBatch.from_arrays([pa.array([int(i)], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
                                                      ["bucket", "word", "lengths", "context", "row", "seen", "number", "learned"])
@@ -67,9 +70,10 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = []
     for batch in batches:
         for r in batch.to_pylist():
+            bucket = r["bucket"]
             word = np.repeat(np.frombuffer(r["word"], np.uint64), np.frombuffer(r["lengths"], np.uint32))
             row = np.frombuffer(r["row"], np.uint16)
-            parts.append((word, np.frombuffer(r["context"], np.uint16), np.frombuffer(r["number"], np.int64)[row], np.frombuffer(r["seen"], np.uint32),
+            parts.append((word, np.frombuffer(r["context"], np.uint64), np.frombuffer(r["number"], np.int64)[row], np.frombuffer(r["seen"], np.uint32),
                           np.frombuffer(r["learned"], np.uint8)[row]))
     if parts:
         word, context, number, seen, learned = (np.concatenate(p) for p in zip(*parts))
@@ -83,8 +87,8 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.diff(np.concatenate([entries, [len(word)]])).astype(np.uint32)
         texts, place = np.unique(number, return_inverse=True)
         columns = [word[new_word], (np.cumsum(new_word) - 1)[entries].astype(np.uint32), context[entries], customers, held, texts, place.astype(np.uint32), seen]
-        yield pa.RecordBatch.from_arrays([pa.array([int(word[0] >> np.uint64(1))]), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-                                         ["seed", "word", "of_word", "context", "customers", "held", "texts", "place", "seen"])
+        yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([int(word[0] >> np.uint64(1))]), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
+                                         ["bucket", "seed", "word", "of_word", "context", "customers", "held", "texts", "place", "seen"])
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -108,8 +112,9 @@ class Bucket:
     """The entries of one bucket, reseated sweep by sweep from what all buckets reported of the sweep before."""
 
     def __init__(self, row: dict, frequent: np.ndarray):
-        kinds = {"word": np.uint64, "of_word": np.uint32, "context": np.uint16, "customers": np.int64}
-        self.word, self.of_word, self.context, self.customers = (np.frombuffer(row[c], k) for c, k in kinds.items())
+        kinds = {"word": np.uint64, "of_word": np.uint32, "context": np.uint64, "customers": np.int64}
+        self.word, self.of_word, context, self.customers = (np.frombuffer(row[c], k) for c, k in kinds.items())
+        self.contexts, self.context = np.unique(context, return_inverse=True)
         self.seed = row["seed"]
         self.frequent = np.searchsorted(frequent, self.word) if len(frequent) else np.zeros(len(self.word), np.int64)
         self.shared = np.isin(self.word, frequent)
@@ -154,67 +159,99 @@ def replay(bucket: Bucket, states: list[dict]) -> Iterator[tuple[dict, np.ndarra
         yield state, *found
 
 
-def report(states: list[dict], frequent: np.ndarray):
-    """What a bucket adds to the state after its next sweep: (kind, place, amount)."""
+def with_tables(batches: Iterator[pa.RecordBatch], states: list[dict]) -> Iterator[tuple[dict, list[dict]]]:
+    """Each bucket's entries, and the states with the tables that each of its contexts has over all buckets."""
+    found: dict[int, tuple[dict, list[dict]]] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            entries, replies = found.setdefault(row["bucket"], ({}, []))
+            if row.get("totals") is None:
+                entries.update(row)
+            else:
+                replies.append(row)
+    for entries, replies in found.values():
+        replies.sort(key=lambda r: (r["sweep"], r["part"]))
+        tables = [b"".join(r["totals"] for r in replies if r["sweep"] == k) for k in range(len(states))]
+        yield entries, [state | {"tables": np.frombuffer(t, np.int64)} for state, t in zip(states, tables)]
+
+
+def report(states: list[dict], frequent: np.ndarray, buckets: int):
+    """What a bucket adds to the state after its next sweep: tables of contexts, by range of contexts, and ``sums``.
+
+    The sums are of each frequent word's customers above, then of all tables, top tables and words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                bucket = Bucket(row, frequent)
-                if states:
-                    for _, tables, sent, top in replay(bucket, states):
-                        pass
-                else:
-                    tables, sent, top = bucket.customers, bucket.counts, np.minimum(bucket.counts, 1) * ~bucket.shared
-                held = np.bincount(bucket.context, tables, CONTEXTS).astype(np.int64)
-                often = np.bincount(bucket.frequent[bucket.shared], sent[bucket.shared], len(frequent)).astype(np.int64)
-                parts = [("tables", held), ("frequent", often), ("top", np.array([top.sum()])), ("words", np.array([np.count_nonzero(bucket.counts[~bucket.shared])]))]
-                for kind, amounts in parts:
-                    places = np.flatnonzero(amounts)
-                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(places), pa.string()), pa.array(places), pa.array(amounts[places])], ["kind", "place", "amount"])
+        for row, known in with_tables(batches, states):
+            bucket = Bucket(row, frequent)
+            if known:
+                for _, tables, sent, top in replay(bucket, known):
+                    pass
+            else:
+                tables, sent, top = bucket.customers, bucket.counts, np.minimum(bucket.counts, 1) * ~bucket.shared
+            held = np.bincount(bucket.context, tables, len(bucket.contexts)).astype(np.int64)
+            often = np.bincount(bucket.frequent[bucket.shared], sent[bucket.shared], len(frequent)).astype(np.int64)
+            sums = np.concatenate([often, [tables.sum(), top.sum(), np.count_nonzero(bucket.counts[~bucket.shared])]]).astype(np.int64)
+            cuts = np.searchsorted(share(bucket.contexts, buckets), np.arange(buckets + 1))
+            parts = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(parts, pa.int32()), pa.array([row["bucket"]] * len(parts), pa.int32()), *(pa.array([x[cuts[i]:cuts[i + 1]].tobytes() for i in parts], pa.binary()) for x in (bucket.contexts, held)),
+                 pa.array([sums.tobytes()] + [None] * (len(parts) - 1), pa.binary())], ["part", "bucket", "contexts", "tables", "sums"])
     return run
 
 
-def totals(model: DataFrame, states: list[dict], frequent: np.ndarray) -> dict:
-    """The state over all buckets; its size depends on the number of contexts and frequent words only."""
-    found = model.mapInArrow(report(states, frequent), "kind string, place long, amount long").groupBy("kind", "place").agg(F.sum("amount").alias("amount")).toPandas()
+def add_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each bucket with the tables that its contexts of one range have over all buckets."""
+    found = [b for b in batches if b.num_rows]
+    if found:
+        asked = pa.Table.from_batches(found)
+        contexts = [np.frombuffer(x, np.uint64) for x in asked["contexts"].to_pylist()]
+        _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+        totals = np.bincount(place, np.concatenate([np.frombuffer(x, np.int64) for x in asked["tables"].to_pylist()])).astype(np.int64)[place]
+        answers = pa.array([x.tobytes() for x in np.split(totals, np.cumsum([len(x) for x in contexts])[:-1])], pa.binary())
+        yield from pa.table({"bucket": asked["bucket"], "part": asked["part"], "totals": answers, "sums": asked["sums"]}).to_batches()
+
+
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for sums in batch["sums"].to_pylist():
+            amounts = np.frombuffer(sums, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(amounts))), pa.array(amounts)], ["place", "amount"])
 
-    def vector(kind: str, size: int) -> np.ndarray:
-        part = found[found["kind"] == kind]
-        return np.bincount(part["place"].astype(np.int64), part["amount"].astype(float), size).astype(np.int64)
 
-    tables, often = vector("tables", CONTEXTS), vector("frequent", len(frequent))
+def totals(answers: DataFrame, states: list[dict], frequent: np.ndarray) -> dict:
+    """The state over all buckets without the contexts' tables; its size depends on the number of frequent words only."""
+    found = answers.where("sums IS NOT NULL").select("sums").mapInArrow(unpack, "place long, amount long").groupBy("place").agg(F.sum("amount").alias("amount")).toPandas()
+    sums = np.zeros(len(frequent) + 3, np.int64)
+    sums[found["place"].to_numpy(np.int64)] = found["amount"].to_numpy(np.int64)
+    often, (sent, top_tables, words_seen) = sums[:-3], sums[-3:].tolist()
     top = np.minimum(often, 1)
     if states:
         last = states[-1]
         weight = np.full(len(often), (TOP_STRENGTH + TOP_DISCOUNT * last["top_tables"]) / last["words"])
         top = seat(often, weight, TOP_DISCOUNT, np.random.default_rng(len(states)))
-    words_seen = int(vector("words", 1)[0]) + int(np.count_nonzero(often))
-    return {"tables": tables, "sent": int(tables.sum()), "top_tables": int(vector("top", 1)[0] + top.sum()), "words": words_seen + 1,
+    return {"sent": sent, "top_tables": top_tables + int(top.sum()), "words": words_seen + int(np.count_nonzero(often)) + 1,
             "frequent_sent": often, "frequent_top": top}
 
 
 def score_texts(states: list[dict], frequent: np.ndarray):
     """Sums over each bucket's tokens, packed by range of texts."""
-    first = states[0]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                bucket, total = Bucket(row, frequent), 0.0
-                sweeps = list(replay(bucket, states[:-1]))[-AVERAGED:]
-                for (_, tables, sent, top), after in zip(sweeps, states[-len(sweeps):]):
-                    above = bucket.above(after | {"own": (sent, top)})[bucket.of_word]
-                    weight = STRENGTH + DISCOUNT * after["tables"][bucket.context]
-                    total = total + (bucket.customers - DISCOUNT * tables + weight * above) / (STRENGTH + first["tables"][bucket.context])
-                held = np.frombuffer(row["held"], np.uint32)
-                seen, place, texts = (np.frombuffer(row[c], k) for c, k in (("seen", np.uint32), ("place", np.uint32), ("texts", np.int64)))
-                counts = bucket.whole(bucket.counts, first["frequent_sent"])[bucket.of_word]
-                sums = [np.bincount(place, seen * np.repeat(v, held)) for v in (np.log10(total / len(sweeps)), np.log10(counts + 1), counts > 0, np.ones(len(held)))]
-                ranges = texts >> 10
-                cuts = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1], [True]]))
-                for a, b in zip(cuts, cuts[1:]):
-                    packed = np.stack([s[a:b] for s in sums])
-                    yield pa.RecordBatch.from_arrays([pa.array([int(ranges[a])]), pa.array([texts[a:b].tobytes()]), pa.array([packed.tobytes()])], ["range", "texts", "sums"])
+        for row, known in with_tables(batches, states):
+            bucket, total = Bucket(row, frequent), 0.0
+            sweeps = list(replay(bucket, known[:-1]))[-AVERAGED:]
+            for (_, tables, sent, top), after in zip(sweeps, known[-len(sweeps):]):
+                above = bucket.above(after | {"own": (sent, top)})[bucket.of_word]
+                weight = STRENGTH + DISCOUNT * after["tables"][bucket.context]
+                total = total + (bucket.customers - DISCOUNT * tables + weight * above) / (STRENGTH + known[0]["tables"][bucket.context])
+            held = np.frombuffer(row["held"], np.uint32)
+            seen, place, texts = (np.frombuffer(row[c], k) for c, k in (("seen", np.uint32), ("place", np.uint32), ("texts", np.int64)))
+            counts = bucket.whole(bucket.counts, known[0]["frequent_sent"])[bucket.of_word]
+            sums = [np.bincount(place, seen * np.repeat(v, held)) for v in (np.log10(total / len(sweeps)), np.log10(counts + 1), counts > 0, np.ones(len(held)))]
+            ranges = texts >> 10
+            cuts = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1], [True]]))
+            for a, b in zip(cuts, cuts[1:]):
+                packed = np.stack([s[a:b] for s in sums])
+                yield pa.RecordBatch.from_arrays([pa.array([int(ranges[a])]), pa.array([texts[a:b].tobytes()]), pa.array([packed.tobytes()])], ["range", "texts", "sums"])
     return run
 
 
@@ -236,12 +273,13 @@ def score(docs: DataFrame, text_col: str = "text", learn_col: str = "learn") ->
     Null texts count as empty and have an end only; a null in ``learn_col`` is
     false. Without training texts every token has the probability of a new word.
 
-    Each context, the hashed previous word, is a restaurant whose tables are the
+    Each context, the previous word, is a restaurant whose tables are the
     customers of one restaurant above, over a uniform choice of words. A Gibbs
     sweep seats all customers of each dish again, given how all others sat in
     the sweep before; predictions are averaged over the last sweeps. Words are
     dealt to tasks with all their contexts, very frequent words by context as
-    well, and only sums over contexts and frequent words pass the driver.
+    well. The tables of contexts are added up by ranges of contexts and sent back
+    to the tasks that have them; only sums over frequent words pass the driver.
     """
     spark, scratch = docs.sparkSession, Scratch(docs, "language-model")
     kept = [c for c in docs.columns if c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")]
@@ -250,14 +288,23 @@ def score(docs: DataFrame, text_col: str = "text", learn_col: str = "learn") ->
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = texts.mapInArrow(deal(frequent, buckets), "bucket int, word binary, lengths binary, context binary, row binary, seen binary, number binary, learned binary")
     model = scratch.store(dealt.repartitionById(buckets, "bucket").mapInArrow(
-        gather, "seed long, word binary, of_word binary, context binary, customers binary, held binary, texts binary, place binary, seen binary"))
-    entries = model.select("seed", "word", "of_word", "context", "customers")
+        gather, "bucket int, seed long, word binary, of_word binary, context binary, customers binary, held binary, texts binary, place binary, seen binary"))
+    entries = model.select("bucket", "seed", "word", "of_word", "context", "customers")
     states: list[dict] = []
+    answers: list[DataFrame] = []
+
+    def answered(rows: DataFrame) -> DataFrame:
+        for sweep, answer in enumerate(answers):
+            rows = rows.unionByName(answer.select("bucket", "part", "totals", F.lit(sweep).alias("sweep")), allowMissingColumns=True)
+        return rows.repartitionById(buckets, "bucket") if answers else rows
+
     for _ in range(SWEEPS + 1):
-        states.append(totals(entries, states, frequent))
+        asked = answered(entries).mapInArrow(report(states, frequent, buckets), "part int, bucket int, contexts binary, tables binary, sums binary")
+        answers.append(scratch.store(asked.repartitionById(buckets, "part").mapInArrow(add_tables, "bucket int, part int, totals binary, sums binary")))
+        states.append(totals(answers[-1], states, frequent))
     # The first state has every customer at a table of its own: the plain counts.
     train_tokens, vocabulary = states[0]["sent"], states[0]["words"]
-    sums = (model.mapInArrow(score_texts(states, frequent), "range long, texts binary, sums binary").groupBy("range")
+    sums = (answered(model).mapInArrow(score_texts(states, frequent), "range long, texts binary, sums binary").groupBy("range")
             .applyInArrow(add_up, "number long, score double, base double, n_known long, n_tokens long"))
     found = sums.select("number", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
                         (F.col("base") - F.col("n_tokens") * float(np.log10(train_tokens + vocabulary))).alias("base_score"), "score")

@@ -51,3 +51,12 @@ def test_seen_pairs_are_likelier(spark):
     rows = [(0, "a b a b a b a c b a b", True, "")] * 3 + [(1, "a b", False, ""), (2, "b b", False, ""), (3, "a new", False, "")]
     found = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found[1] > max(found[2], found[3])
+
+
+def test_every_previous_word_is_a_context_of_its_own(spark):
+    """Each word has one follower; with far more words than any small table has places, that stays clear."""
+    rows = [(i, " ".join(f"{c}{i * 500 + k}" for k in range(500) for c in "ab"), True, "") for i in range(300)]
+    rows += [(1000 + i, f"a{i * 70} b{i * 70}", False, "") for i in range(2000)] + [(5000 + i, f"a{i * 70} b{i * 70 + 1}", False, "") for i in range(2000)]
+    found = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, SCHEMA)).collect()}
+    gains = [found[1000 + i] - found[5000 + i] for i in range(2000)]
+    assert max(gains) - min(gains) < 0.5 and min(gains) > 3
