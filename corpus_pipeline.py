@@ -44,12 +44,15 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    # Rows of a stored table keep these numbers, and repeated ids stay apart.
-    numbered = docs.select(F.monotonically_increasing_id().alias("number"), "doc_id", "text")
-    groups = similar_texts.link_texts(numbered, "number").join(numbered.select(F.col("number").alias("id"), "doc_id"), "id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "id"))
-    chosen = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias("number"))
-    return kept_rows(docs, lambda rows: rows.withColumn("number", F.monotonically_increasing_id()).join(chosen, "number", "left_semi"))
+    def first_of_groups(rows: DataFrame) -> DataFrame:
+        # Numbers keep repeated ids apart. Another scan may split the rows differently, so they are stored.
+        numbered = Scratch(rows, "numbered").store(rows.withColumn("number", F.monotonically_increasing_id()))
+        groups = similar_texts.link_texts(numbered.select("number", "doc_id", "text"), "number").join(numbered.select(F.col("number").alias("id"), "doc_id"), "id")
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "id"))
+        chosen = groups.groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias("number"))
+        return numbered.join(chosen, "number", "left_semi")
+
+    return kept_rows(docs, first_of_groups)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -283,7 +283,9 @@ def score(docs: DataFrame, text_col: str = "text", learn_col: str = "learn") ->
     """
     spark, scratch = docs.sparkSession, Scratch(docs, "language-model")
     kept = [c for c in docs.columns if c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    texts = docs.select(F.monotonically_increasing_id().alias("number"), F.coalesce(F.col(f"`{learn_col}`"), F.lit(False)).alias("learn"), F.col(f"`{text_col}`").alias("text"))
+    # Another scan may split the rows differently, so their numbers are stored with them.
+    rows = scratch.store(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*[f"`{c}`" for c in docs.columns]).alias("row")))
+    texts = rows.select("number", F.coalesce(F.col(f"row.`{learn_col}`"), F.lit(False)).alias("learn"), F.col(f"row.`{text_col}`").alias("text"))
     frequent = frequent_words(texts)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = texts.mapInArrow(deal(frequent, buckets), "bucket int, word binary, lengths binary, context binary, row binary, seen binary, number binary, learned binary")
@@ -308,8 +310,8 @@ def score(docs: DataFrame, text_col: str = "text", learn_col: str = "learn") ->
             .applyInArrow(add_up, "number long, score double, base double, n_known long, n_tokens long"))
     found = sums.select("number", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
                         (F.col("base") - F.col("n_tokens") * float(np.log10(train_tokens + vocabulary))).alias("base_score"), "score")
-    rows = docs.select(F.struct(*[f"`{c}`" for c in kept]).alias("row"), F.monotonically_increasing_id().alias("number"))
-    return rows.join(found, "number").select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    columns = rows.select("number", *[F.col(f"row.`{c}`").alias(f"column_{i}") for i, c in enumerate(kept)])
+    return columns.join(found, "number").select(*[F.col(f"column_{i}").alias(c) for i, c in enumerate(kept)], "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def frequent_words(texts: DataFrame) -> np.ndarray:

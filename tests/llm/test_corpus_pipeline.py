@@ -39,3 +39,15 @@ def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_near_copies_when_later_scans_split_the_files_differently(spark, tmp_path):
+    rows = [(i, text(i), "en", "a", None, "s", "n") for i in range(40)]
+    rows += [(100 + i, text(i).replace("fields", "meadows", 1), "en", "a", None, "s", "n") for i in range(0, 40, 3)]
+    spark.createDataFrame(rows, SCHEMA).repartition(6).write.parquet(f"{tmp_path}/documents.parquet")
+    left = corpus_pipeline.dissimilar_texts(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        assert sorted(r.doc_id for r in left.collect()) == list(range(40))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -60,3 +60,14 @@ def test_every_previous_word_is_a_context_of_its_own(spark):
     found = {r.doc_id: r.score for r in score(spark.createDataFrame(rows, SCHEMA)).collect()}
     gains = [found[1000 + i] - found[5000 + i] for i in range(2000)]
     assert max(gains) - min(gains) < 0.5 and min(gains) > 3
+
+
+def test_scores_stay_with_their_texts_when_later_scans_split_the_files_differently(spark, tmp_path):
+    rows = [(i, "word " * i, True, "") for i in range(60)]
+    spark.createDataFrame(rows, SCHEMA).repartition(6).write.parquet(f"{tmp_path}/texts")
+    scored = score(spark.read.parquet(f"{tmp_path}/texts"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        assert sorted((r.doc_id, r.n_tokens) for r in scored.collect()) == [(i, i + 1) for i in range(60)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
