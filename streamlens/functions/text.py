@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,13 +30,15 @@ def space_array(text: Column) -> Column:
             .otherwise(F.split(trimmed, " ")))
 
 
-def read_object(value: Column, schema: T.StructType) -> Column:
-    """A text that is exactly one JSON object, read with the schema; null for any other text.
+def with_object(df: DataFrame, value: str, schema: T.StructType, out: str) -> DataFrame:
+    """Add ``out``: a text that is exactly one JSON object, read with the schema; null for any other text.
 
     The plain parser ignores what follows the first object and takes single
-    quotes, so the text is also read as the only element of an array.
+    quotes, so the elements of the text are also counted as those of an array. The
+    fields are read in a step of their own: as part of the test they would be read twice.
     """
     strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unreadable"}
-    read = F.from_json(value, T.StructType([*schema, T.StructField("_unreadable", T.StringType())]), strict)
-    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    return F.when(alone & value.rlike(r"^\s*\{") & read["_unreadable"].isNull(), read)
+    text = F.col(value)
+    read = df.withColumn(out, F.from_json(text, T.StructType([*schema, T.StructField("_unreadable", T.StringType())]), strict))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return read.withColumn(out, F.when(F.col(out)["_unreadable"].isNull() & text.rlike(r"^\s*\{") & alone, F.col(out)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlens.functions.numbers import DIGITS_PATTERN
-from streamlens.functions.text import read_object
+from streamlens.functions.text import with_object
 from streamlens.functions.times import dated, period_labels
 from streamlens.operators.ordered import millis_bucket, previous_row, time_bucket
 
@@ -76,9 +76,8 @@ def decode_envelopes(records: DataFrame, value: str = "value") -> DataFrame:
     ``userID``. Invalid records keep their row so they can be quarantined.
     """
     raw = F.col(value)
-    env = read_object(raw, ENVELOPE_SCHEMA)
-    staged = records.withColumn("_env", env)
-    staged = staged.withColumn("_msg", read_object(F.col("_env.message"), CLICK_SCHEMA))
+    staged = with_object(records, value, ENVELOPE_SCHEMA, "_env")
+    staged = with_object(staged, "_env.message", CLICK_SCHEMA, "_msg")
     count = json_integer(raw, F.col("_env.count"), "count")
     stamp = json_integer(raw, F.col("_env.timeStamp"), "timeStamp")
     fields = {name: F.col(f"_msg.{wire}") for wire, name in CLICK_FIELDS}
@@ -111,8 +110,11 @@ def _distinct_decoded(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``is_valid`` stays above it instead of being pushed, together with the
     JSON decode it depends on, below an exchange that spreads the input.
     """
-    staged = records.withColumnRenamed("timestamp", "record_time")
-    decoded = decode_envelopes(staged)
+    decoded = decode_envelopes(records.withColumnRenamed("timestamp", "record_time"))
+    return _distinct_rows(decoded, columns)
+
+
+def _distinct_rows(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     keys = list(dict.fromkeys([*TOPIC_KEY, *[c for c in columns if c != "is_valid"]]))
     return decoded.groupBy(*keys).agg(F.max("is_valid").alias("is_valid"))
 
@@ -129,6 +131,13 @@ def rejected_clicks(records: DataFrame) -> DataFrame:
     return _distinct_decoded(records, columns).where(~F.col("is_valid")).select(*columns)
 
 
+def sorted_records(records: DataFrame) -> DataFrame:
+    """Distinct records decoded once, valid or not; ``value`` stays only where it does not decode."""
+    decoded = decode_envelopes(records.withColumnRenamed("timestamp", "record_time"))
+    decoded = decoded.withColumn("value", F.when(~F.col("is_valid"), F.col("value")))
+    return _distinct_rows(decoded, ["topic", *DECODED_COLUMNS, "value"])
+
+
 def encode_clicks(clicks: DataFrame) -> DataFrame:
     """Publish clicks in the envelope wire format: one JSON text per click.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamlens.functions.text import read_object
+from streamlens.functions.text import with_object
 from streamlens.operators.clicks import json_integer
 
 
@@ -23,7 +23,7 @@ def decode_json_records(df: DataFrame, fields: Sequence[tuple[str, str, str]],
     """
     raw = F.col(value)
     schema = T.StructType([T.StructField(wire, T.StringType()) for wire, _, _ in fields])
-    staged = df.withColumn("_rec", read_object(raw, schema))
+    staged = with_object(df, value, schema, "_rec")
     columns = {}
     for wire, name, kind in fields:
         text = F.col(f"_rec.`{wire}`")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from streamlens.functions.times import hour_label, period_labels
 from streamlens.operators import clicks as ck
 from streamlens.operators.ordered import last_known, previous_row, running_aggregate, time_bucket
-from streamlens.session import run_folder, shared_root
+from streamlens.session import run_folder
 from streamlens.sources.quarantine import set_aside
+from streamlens.sources.stored import stored
 from streamlens.sources.tables import read_table
 
 # Arrival-order work is split into buckets of this many seconds of record time.
@@ -23,6 +24,7 @@ TOTAL_BUCKET_SECONDS = 10
 
 # Decoded columns a job needs: flags in arrival order, and user/channel/time only.
 FLAG_INPUT = [*ck.ARRIVAL, "channel_id", "user_id", "timestamp"]
+REJECT_COLUMNS = ["topic", "partition", "offset", "record_time", "value"]
 USER_TIME = ["channel_id", "user_id", "timestamp"]
 
 WIDE_COLUMNS = ["partition", "offset", *ck.CLICK_COLUMNS, "count", "timestamp", "address",
@@ -40,24 +42,18 @@ def clicks(spark: SparkSession, data_dir: str, columns: list[str] | None = None)
 
 def click_topic_ingest(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Decoded clicks: one row per distinct (partition, offset) whose value decodes; the rest is set aside."""
-    set_aside(click_quarantine(spark, data_dir), "clicks", quarantine)
-    return clicks(spark, data_dir)
-
-
-def click_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records whose value does not decode."""
-    return ck.rejected_clicks(click_records(spark, data_dir))
+    records = stored(ck.sorted_records(click_records(spark, data_dir)), "click-topic")
+    set_aside(records.where("NOT is_valid").select(*REJECT_COLUMNS), "clicks", quarantine)
+    return records.where("is_valid").select(*ck.DECODED_COLUMNS)
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """Write decoded clicks to the checkpoint folder before order-dependent work.
+    """Store decoded clicks before order-dependent work.
 
     The ordered operators read their input in two branches (rows and
-    per-bucket summaries); reading a checkpoint there keeps the JSON decode
-    to one pass and cuts the lineage a lost executor would replay.
+    per-bucket summaries); reading files there keeps the JSON decode to one pass.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored(df, "clicks")
 
 
 def flagged_clicks(spark: SparkSession, data_dir: str, tz: str = "UTC",

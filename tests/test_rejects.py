@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamlens.functions.text import read_object
+from streamlens.functions.text import with_object
 from streamlens.operators import wide
 from streamlens.operators.joins import asof_enrich, broadcast_enrich
 from streamlens.plans import actions, cells, clicks, facts, sensors, students
@@ -19,7 +19,7 @@ def test_only_one_strict_object_is_read(spark):
     values = ['{"a":1}', ' {"a":"x"} ', '{"a":1} rest', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", '["a"]', "1", "", None, '{"a":']
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
     schema = T.StructType([T.StructField("a", T.StringType())])
-    assert [r.i for r in df.where(read_object(F.col("value"), schema).isNotNull()).orderBy("i").collect()] == [0, 1]
+    assert [r.i for r in with_object(df, "value", schema, "read").where("read IS NOT NULL").orderBy("i").collect()] == [0, 1]
 
 
 def test_times_out_of_range_stop_no_job(spark, tmp_path):
