@@ -329,6 +329,7 @@ def clickstream(spark: SparkSession, data_dir: str, root: str | None = None) ->
     from streamlens.streaming.clickstream import ClickTables, channel_pvuv_table, run_until_caught_up
 
     root = root or run_folder(spark, "clickstream")
-    tables = ClickTables(f"{root}/tables")
+    # One batch holds all that has landed so far, so days are stored together.
+    tables = ClickTables(f"{root}/tables", span_seconds=86_400)
     run_until_caught_up(read_table_stream(spark, data_dir, "click_log"), tables, f"{root}/checkpoints")
     return channel_pvuv_table(spark, tables)
