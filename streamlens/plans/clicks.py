@@ -333,3 +333,20 @@ def clickstream(spark: SparkSession, data_dir: str, root: str | None = None) ->
     tables = ClickTables(f"{root}/tables", span_seconds=86_400)
     run_until_caught_up(read_table_stream(spark, data_dir, "click_log"), tables, f"{root}/checkpoints")
     return channel_pvuv_table(spark, tables)
+
+
+def pvuv_compaction(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fold the PV/UV table's delta folders, one per batch, into one snapshot, and read the table from it.
+
+    A delta that a replayed batch wrote again counts once. Batches that commit
+    later are read on top of the snapshot.
+    """
+    from streamlens.streaming.clickstream import PVUV_SCHEMA
+    from streamlens.streaming.sinks import commit_batches, compact_batches, summed, summed_table
+
+    path = path or run_folder(spark, "channel-pvuv")
+    key, amounts = ["channel_id", "period"], ["pv", "uv"]
+    deltas = read_table(spark, data_dir, "pvuv_deltas").dropDuplicates(["batch_id", *key])
+    made = commit_batches(deltas.select("batch_id", *key, *amounts), path)
+    compact_batches(spark, path, PVUV_SCHEMA, summed(key, amounts), made=made)
+    return summed_table(spark, path, key, amounts, PVUV_SCHEMA)

@@ -240,3 +240,9 @@ CLICK_SESSIONS_SQL = VALID_CLICKS_CTE + r"""
 SELECT user_id, channel_id, min(t) AS session_start, max(t) AS session_end, count(*) AS clicks, max(t) - min(t) AS duration_ms
 FROM numbered GROUP BY user_id, channel_id, n
 """
+
+PVUV_COMPACTION_SQL = r"""
+SELECT channel_id, period, CAST(sum(pv) AS BIGINT) AS pv, CAST(sum(uv) AS BIGINT) AS uv
+FROM (SELECT DISTINCT batch_id, channel_id, period, pv, uv FROM pvuv_deltas)
+GROUP BY 1, 2
+"""

@@ -237,3 +237,16 @@ DIM_SNAPSHOT_AS_OF_SQL = r"""
 SELECT key, value, updated_at FROM dim_updates WHERE updated_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY key ORDER BY updated_at DESC, seq DESC) = 1
 """
+
+PERSON_CHANGE_FEED_SQL = r"""
+WITH latest AS (
+  SELECT batch_id, "partition", uuid, max_by({'ts': ts, 'name': name, 'age': age}, ts) AS row
+  FROM person_changes GROUP BY 1, 2, 3),
+ordered AS (
+  SELECT *, max(row.ts) OVER (PARTITION BY "partition", uuid ORDER BY batch_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM latest)
+SELECT batch_id, "partition", uuid, CASE WHEN earlier IS NULL THEN 'insert' ELSE 'update' END AS change,
+       row.ts AS ts
+FROM ordered WHERE earlier IS NULL OR row.ts >= earlier
+"""

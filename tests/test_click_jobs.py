@@ -26,6 +26,7 @@ CASES = [
     (clicks.click_retry_copies, clicks_sql.CLICK_RETRY_COPIES_SQL),
     (clicks.visitor_retention, clicks_sql.VISITOR_RETENTION_SQL),
     (clicks.click_sessions, clicks_sql.CLICK_SESSIONS_SQL),
+    (clicks.pvuv_compaction, clicks_sql.PVUV_COMPACTION_SQL),
     (clicks.active_users_hourly, clicks_sql.ACTIVE_USERS_HOURLY_SQL),
 ]
 
