@@ -17,7 +17,9 @@ from streamlens.operators.delimited import parse_sensor_lines
 from streamlens.operators.windows import keyed_tumbling_sum
 from streamlens.plans.students import STUDENT_FIELDS
 from streamlens.functions.times import event_time_from_text
+from streamlens.operators.clicks import distinct_records
 from streamlens.operators.records import decode_json_records
+from streamlens.streaming.jobs import distinct_stream
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
@@ -49,18 +51,25 @@ def relay_success(lines: DataFrame, needle: str = "success") -> DataFrame:
     return lines.where(text.contains(F.col("value"), needle))
 
 
-def student_table(records: DataFrame, view: str | None = "student", delay: str = "10 seconds") -> DataFrame:
-    """The student topic as a typed table with a watermarked event-time column.
+def student_table(records: DataFrame, view: str | None = "student", delay: str = "10 seconds",
+                  distinct: bool = True) -> DataFrame:
+    """The student topic as a typed table with an event-time column.
 
-    Copies of one record (same topic, partition and offset) are dropped
-    within the watermark; values that are not JSON objects are filtered out.
+    Copies of one record (same topic, partition and offset) count once, on a stream
+    those that land within a day; values that are not JSON objects are filtered out.
+    A stream has one watermark. With ``distinct`` it is on arrival, to find copies;
+    without, copies stay and it trails the event time by ``delay``, for windows over it.
     When ``view`` is given the result is registered for SQL.
     """
-    decoded = decode_json_records(records.withColumnRenamed("timestamp", "record_time"), STUDENT_FIELDS)
+    records = records.withColumnRenamed("timestamp", "record_time")
+    if distinct:
+        records = distinct_stream(records, "record_time") if records.isStreaming else distinct_records(records)
+    decoded = decode_json_records(records, STUDENT_FIELDS)
     table = (decoded.where("is_object")
              .withColumn("event_time", event_time_from_text(F.col("ts"), "ms"))
-             .withWatermark("event_time", delay)
              .select("partition", "offset", "record_time", "id", "name", "password", "age", "ts", "event_time"))
+    if not distinct:
+        table = table.withWatermark("event_time", delay)
     if view:
         table.createOrReplaceTempView(view)
     return table
