@@ -10,7 +10,8 @@ whole mutation log folds into a few aggregations with no per-row loop:
 2. Among the cell's later mutations, the last put sets a base value; the
    increments after it add to the base.
 3. An increment applies only if its delta and the value it adds to are
-   strict 64-bit integers; an increment after a non-integer put is skipped.
+   strict 64-bit integers; an increment after a non-integer put is skipped, and
+   so are all that follow one whose sum leaves 64 bits, until the next put or delete.
 """
 
 from __future__ import annotations
@@ -19,9 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.numbers import strict_int
+from streamlens.operators.ordered import running_aggregate
 
 CELL = ["table_name", "row_key", "family", "qualifier"]
 ROW = ["table_name", "row_key"]
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
+# Increments of one cell that are summed up in order by one task.
+SEQ_BUCKET = 100_000
 
 
 def distinct_mutations(mutations: DataFrame) -> DataFrame:
@@ -75,7 +80,11 @@ def apply_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame]:
     after_put = increments.where(F.col("_put_seq").isNull() | (F.col("seq") > F.col("_put_seq")))
     delta = strict_int(F.col("value"), 64)
     applies = delta.isNotNull() & F.col("_base").isNotNull()
-    sums = (after_put.where(applies).groupBy(*CELL)
+    after_put = after_put.withColumn("_applies", F.coalesce(applies, F.lit(False)))
+    late = after_last_sum(after_put.where("_applies"))
+    after_put = _null_safe_join(after_put, late, CELL, "left").withColumn(
+        "_applies", F.col("_applies") & (F.col("_full_from").isNull() | (F.col("seq") < F.col("_full_from"))))
+    sums = (after_put.where("_applies").groupBy(*CELL)
             .agg(F.sum(delta.cast("decimal(38,0)")).alias("_added")))
     cells = _null_safe_join(base, sums, CELL, "left")
     value = (F.when(F.col("_base").isNull(), F.col("_put_value"))
@@ -83,11 +92,28 @@ def apply_mutations(mutations: DataFrame) -> tuple[DataFrame, DataFrame]:
              .otherwise((F.col("_base").cast("decimal(38,0)") + F.col("_added")).cast("string")))
     present = F.col("_put_seq").isNotNull() | F.col("_added").isNotNull()
     result = cells.where(present).select(*CELL, value.alias("value"))
-    skipped = after_put.where(~applies).select(*[c for c in ("seq", "batch_id") if c in after_put.columns],
+    skipped = after_put.where("NOT _applies").select(*[c for c in ("seq", "batch_id") if c in after_put.columns],
                                                *CELL, "value")
     return result, skipped
 
 
+def after_last_sum(increments: DataFrame) -> DataFrame:
+    """``_full_from``: the first increment of a cell that finds a value beyond 64 bits; cells without one are left out.
+
+    Only cells whose amounts could reach the limit at all are summed up in order.
+    """
+    delta = strict_int(F.col("value"), 64).cast("decimal(38,0)")
+    base = F.col("_base").cast("decimal(38,0)")
+    far = increments.groupBy(*CELL).agg((F.max(F.abs(base)) + F.sum(F.abs(delta))).alias("_reach")).where(F.col("_reach") > HIGHEST)
+    # As one value, a cell with a null family or qualifier equals itself.
+    rows = _null_safe_join(increments, far.select(*CELL), CELL, "left_semi").select(
+        F.struct(*CELL).alias("_cell"), "seq", delta.alias("_delta"), base.alias("_start"))
+    summed = running_aggregate(rows, ["_cell"], [F.col("seq")], F.floor(F.col("seq") / SEQ_BUCKET), F.col("_delta"), "_earlier", inclusive=False)
+    found = F.col("_start") + F.coalesce("_earlier", F.lit(0))
+    return (summed.where(~found.between(LOWEST, HIGHEST)).groupBy("_cell").agg(F.min("seq").alias("_full_from"))
+            .select("_cell.*", "_full_from"))
+
+
 def counter_totals(mutations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sum of valid increment deltas per cell, puts and deletes ignored.
 
@@ -132,18 +158,12 @@ def scan_family(cells: DataFrame, table: str, family: str = "info", limit: int |
     The first ``limit`` row keys are chosen before the maps are built, so
     only those rows' cells are grouped.
     """
-    fam = cells.where((F.col("table_name") == table) & (F.col("family") == family))
+    # A cell without a qualifier has no place in a map.
+    fam = cells.where((F.col("table_name") == table) & (F.col("family") == family) & F.col("qualifier").isNotNull())
     keys = fam.select("row_key").distinct()
     if limit is not None:
         keys = keys.orderBy("row_key").limit(limit)
-    chosen = (fam.where(F.col("qualifier").isNotNull())
-              .join(F.broadcast(keys) if limit is not None else keys, "row_key", "left_semi"))
+    chosen = fam.join(F.broadcast(keys) if limit is not None else keys, "row_key", "left_semi")
     maps = chosen.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("info"))
     return maps.select("row_key", "info").orderBy("row_key")
-
-
-def pack_families(df: DataFrame, key: str, families: dict[str, list[str]]) -> DataFrame:
-    """Flat columns as one struct column per family, keyed by ``rowkey``."""
-    return df.select(F.col(key).alias("rowkey"),
-                     *[F.struct(*cols).alias(fam) for fam, cols in families.items()])

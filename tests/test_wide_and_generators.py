@@ -1,5 +1,6 @@
 """Wide-column store against a sequential replay; generators by their properties."""
 
+import random
 import re
 
 import pytest
@@ -98,6 +99,36 @@ def test_put_get_and_delete_rows(spark):
     assert wide.apply_mutations(deleted)[0].count() == 0
 
 
+def test_increments_stop_beyond_64_bits(spark, monkeypatch):
+    """Made-up amounts near the limit, replayed one by one for comparison."""
+    monkeypatch.setattr(wide, "SEQ_BUCKET", 7)
+    rng, top = random.Random(6), (1 << 63) - 1
+    rows, values, skipped = [], {}, []
+    for seq in range(400):
+        cell = ("t", "r", rng.choice(["f", None]), rng.choice(["a", "b", "c", None]))
+        op = rng.choice(["increment"] * 8 + ["put"])
+        amount = rng.choice([1, -1, top, -top, top // 2, 5, -top // 3])
+        rows.append((seq, *cell, str(amount), op))
+        if op == "put":
+            values[cell] = amount
+        elif -top - 1 <= values.get(cell, 0) <= top:
+            values[cell] = values.get(cell, 0) + amount
+        else:
+            skipped.append(seq)
+    df = spark.createDataFrame(rows, "seq bigint, table_name string, row_key string, family string, qualifier string, value string, op string")
+    cells_now, aside = wide.apply_mutations(df)
+    assert {tuple(r)[:4]: int(r.value) for r in cells_now.collect()} == values
+    last_put = {(r[1:5]): r[0] for r in rows if r[6] == "put"}
+    of = {r[0]: r[1:5] for r in rows}
+    assert skipped and sorted(r.seq for r in aside.collect()) == [n for n in skipped if n > last_put.get(of[n], -1)]
+
+
+def test_scan_takes_no_place_for_cells_without_a_qualifier(spark):
+    rows = [("t", "a", "info", None, "x"), ("t", "b", "info", "q", "1"), ("t", "c", "info", "q", "2")]
+    df = spark.createDataFrame(rows, "table_name string, row_key string, family string, qualifier string, value string")
+    assert [r.row_key for r in wide.scan_family(df, "t", limit=2).collect()] == ["b", "c"]
+
+
 def test_random_orders_repeatable_under_any_partitioning(spark, sf01):
     orders = read_table(spark, sf01, "orders")
     first = generated.random_orders_job(spark, sf01).drop("create_time")
