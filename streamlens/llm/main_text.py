@@ -23,11 +23,13 @@ REPEATED = 1 / 3
 LEAST_IMPORTANCE = 0.5
 
 # Elements that never hold a page's article.
-NOISE = set("head title script style noscript template nav footer aside form button select textarea menu dialog iframe object svg math canvas".split())
-# Words in an element's class, id or role that say the same.
+NOISE = set("head title script style noscript template nav footer aside button select textarea menu dialog iframe object svg math canvas".split())
+# Words in an element's class, id or role that say the same, if nothing else is said with them but where and how it stands.
 NOISE_WORDS = set("""ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal overlay
     newsletter subscribe signup menu nav navbar navigation breadcrumb breadcrumbs sidebar widget header footer masthead contentinfo complementary
     search comment comments disqus replies share sharing social related recommended pagination""".split())
+NEUTRAL_WORDS = set("""area bar block box button buttons container content footer form group header icons inner item items left link links list main
+    outer page panel posts primary right secondary section site top bottom wrap wrapper""".split())
 ARTICLE = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -42,9 +44,13 @@ class Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        # Open block elements: name, label in the path, whether noise.
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]
-        self.blocks: list[tuple[str, str]] = []
+        # Open block elements: name, label in the path, whether noise, and the doubtful elements around it.
+        self.open: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+        self.found: list[tuple[str, str, tuple[int, ...]]] = []
+        # Doubtful elements by number, those that turn out to hold the page's article or heading, and what has been seen of these.
+        self.doubtful = 0
+        self.wrappers: set[int] = set()
+        self.seen: set[str] = set()
         self.text: list[str] = []
 
     def handle_starttag(self, name, attributes):
@@ -57,12 +63,20 @@ class Page(HTMLParser):
             return
         if self.open[-1][0] == "p" or name in ENDED_BY.get(self.open[-1][0], ()):
             self.close_last()
-        values = [v or "" for k, v in attributes if k in ("class", "id", "role")]
-        said = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", " ".join(values)).lower()))
+        _, _, noise, doubts = self.open[-1]
+        names = [name_words(v) for k, v in attributes if k in ("class", "id", "role") for v in (v or "").split()]
         inside = any(o[0] in ARTICLE for o in self.open)
-        noise = self.open[-1][2] or name in NOISE or name == "header" and not inside or bool(
-            said & NOISE_WORDS and name not in ("html", "body", *ARTICLE)) or any(k == "hidden" for k, _ in attributes)
-        self.open.append((name, ".".join([name, *sorted(said)]), noise))
+        noise = noise or name in NOISE or name == "header" and not inside or any(k == "hidden" for k, _ in attributes)
+        # The first article or heading makes all that is around it a part of the page's layout.
+        kind = "article" if name in ARTICLE else name
+        if kind in ("article", "h1") and not noise and kind not in self.seen:
+            self.seen.add(kind)
+            self.wrappers.update(doubts)
+        told = NOISE_WORDS - {"header"} if inside else NOISE_WORDS
+        if name == "form" or name not in ("html", "body", *ARTICLE) and any(said & told and said <= NOISE_WORDS | NEUTRAL_WORDS for said in names):
+            self.doubtful += 1
+            doubts = (*doubts, self.doubtful)
+        self.open.append((name, ".".join([name, *sorted(set().union(*names))]), noise, doubts))
 
     def handle_endtag(self, name):
         if name in INLINE:
@@ -83,12 +97,22 @@ class Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            self.blocks.append((self.path(), text))
+            self.found.append((self.path(), text, self.open[-1][3]))
+
+    @property
+    def blocks(self) -> list[tuple[str, str]]:
+        """Path and text of every block that stands in no element which its name gives away as noise."""
+        return [(path, text) for path, text, doubts in self.found if self.wrappers.issuperset(doubts)]
 
     def close_last(self) -> str:
         return self.open.pop()[0]
 
 
+def name_words(name: str) -> set[str]:
+    """The words of a name such as ``cookie-notice`` or ``cookieNotice``."""
+    return set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+
+
 def read_page(html: str) -> Page:
     page = Page()
     page.feed(html)
@@ -148,7 +172,8 @@ def extract(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> D
     """Replace each page's html by ``text``, its main text, one line for each block.
 
     Menus, page headers and footers, side bars, notices, adverts, forms, scripts
-    and readers' comments go by the names of their elements; further sections go
+    and readers' comments go by the names of their elements, unless they hold the
+    page's article or first heading or say something else too; further sections go
     where the site's tree shows them to be template, except inside an element
     that the page marks as its article. Character references are decoded and
     white space within a block, line breaks too, is one space. A null page gives

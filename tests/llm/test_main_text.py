@@ -18,6 +18,18 @@ def test_article_without_what_surrounds_it(spark):
     assert extract(df.limit(0)).count() == 0
 
 
+def test_names_that_mislead(spark):
+    """Layout around the article, its own header, and names that hold a telling word by chance keep their text."""
+    story = "<h1>Title</h1><p>Story</p>"
+    pages = ['<article><header class="entry-header"><h1>Title</h1></header><p>Story</p></article>', f"<form id=aspnet><div>{story}</div></form>",
+             f'<div id="menu-page">{story}</div>', '<article><h1>Title</h1><p id="social-history">Story</p></article>',
+             '<article><h1>Title</h1><div class="search-results-study">Story</div></article>',
+             f'<div class="sidebar-right"><form><article>{story}<div class="share-buttons">Share</div></article></form></div>'
+             '<div id="comments"><article>Nice</article></div><form>Mail</form>']
+    df = spark.createDataFrame([(i, "http://site.example", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in extract(df).collect()] == ["Title\nStory"] * len(pages)
+
+
 def test_template_without_telling_names(spark):
     """What a site repeats goes; a repeated text that its pages mark as their article stays."""
     rows = []
