@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.functions.numbers import strict_int
 from streamlens.functions.times import hour_label, period_labels
 from streamlens.operators import clicks as ck
-from streamlens.operators.ordered import last_known, previous_row, running_aggregate, time_bucket
+from streamlens.operators.ordered import last_known, millis_bucket, previous_row, running_aggregate, time_bucket
 from streamlens.session import run_folder
 from streamlens.sources.quarantine import set_aside
 from streamlens.sources.stored import stored
@@ -350,3 +351,33 @@ def pvuv_compaction(spark: SparkSession, data_dir: str, path: str | None = None)
     made = commit_batches(deltas.select("batch_id", *key, *amounts), path)
     compact_batches(spark, path, PVUV_SCHEMA, summed(key, amounts), made=made)
     return summed_table(spark, path, key, amounts, PVUV_SCHEMA)
+
+
+def stream_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read the topic as a stream and return the counters that it keeps for each hour of arrival."""
+    from streamlens.sources.tables import read_table_stream
+    from streamlens.streaming.metrics import click_metrics, start_click_metrics
+
+    root = root or run_folder(spark, "click-metrics")
+    start_click_metrics(read_table_stream(spark, data_dir, "click_log"), f"{root}/counters", f"{root}/checkpoint", span_seconds=86_400).awaitTermination()
+    return click_metrics(spark, f"{root}/counters")
+
+
+def peak_concurrent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, the most visitors present at the same moment, and when that was first so.
+
+    Of overlapping visits of one visitor, each counts only from where the earlier
+    ones end, so a visitor is never counted twice. Arrivals less departures, summed
+    up in time, are those present.
+    """
+    pair = ["user_id", "channel_id"]
+    visits = clicks(spark, data_dir, [*pair, "entry_time", "leave_time"]).select(
+        *pair, strict_int(F.col("entry_time"), 64).alias("entry"), strict_int(F.col("leave_time"), 64).alias("leave"))
+    visits = running_aggregate(settled(visits.where("entry < leave")), pair, [F.col("entry"), F.col("leave")],
+                               millis_bucket(F.col("entry"), ARRIVAL_BUCKET_SECONDS), F.col("leave"), "left", how="max", inclusive=False)
+    visits = visits.withColumn("entry", F.greatest("entry", "left")).where("entry < leave")
+    moves = F.inline(F.array(F.struct(F.col("entry").alias("time"), F.lit(1).alias("change")), F.struct(F.col("leave").alias("time"), F.lit(-1).alias("change"))))
+    changes = settled(visits.select("channel_id", moves).groupBy("channel_id", "time").agg(F.sum("change").alias("change")))
+    present = running_aggregate(changes, ["channel_id"], [F.col("time")], millis_bucket(F.col("time"), ARRIVAL_BUCKET_SECONDS), F.col("change"), "present")
+    peak = present.groupBy("channel_id").agg(F.max(F.struct("present", (-F.col("time")).alias("earlier"))).alias("peak"))
+    return peak.select("channel_id", F.col("peak.present").alias("peak_visitors"), (-F.col("peak.earlier")).alias("peak_time"))

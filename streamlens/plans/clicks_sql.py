@@ -246,3 +246,28 @@ SELECT channel_id, period, CAST(sum(pv) AS BIGINT) AS pv, CAST(sum(uv) AS BIGINT
 FROM (SELECT DISTINCT batch_id, channel_id, period, pv, uv FROM pvuv_deltas)
 GROUP BY 1, 2
 """
+
+STREAM_METRICS_SQL = VALID_CLICKS_CTE + r"""
+, read AS (
+  SELECT date_trunc('hour', "timestamp") AS hour_start, count(*) AS rows_read, count(DISTINCT (topic, "partition", "offset")) AS records
+  FROM click_log GROUP BY 1
+), valid AS (
+  SELECT date_trunc('hour', record_time) AS hour_start, count(*) AS decoded, max("timestamp") AS latest FROM clicks GROUP BY 1
+)
+SELECT hour_start, rows_read, rows_read - records AS copies, coalesce(decoded, 0) AS decoded,
+       records - coalesce(decoded, 0) AS rejected, max(latest) OVER (ORDER BY hour_start) AS latest_event_time
+FROM read LEFT JOIN valid USING (hour_start)
+"""
+
+PEAK_CONCURRENT_VISITORS_SQL = VALID_CLICKS_CTE + r"""
+, visits AS (
+  SELECT channel_id, user_id, TRY_CAST(entry_time AS BIGINT) AS entry, TRY_CAST(leave_time AS BIGINT) AS leave FROM clicks
+  WHERE regexp_full_match(entry_time, '-?[0-9]+') AND regexp_full_match(leave_time, '-?[0-9]+')
+), present AS (
+  SELECT m.channel_id, m.entry AS peak_time, count(DISTINCT v.user_id) AS peak_visitors
+  FROM (SELECT DISTINCT channel_id, entry FROM visits WHERE entry < leave) m
+  JOIN visits v ON v.channel_id = m.channel_id AND v.entry <= m.entry AND m.entry < v.leave GROUP BY 1, 2
+)
+SELECT channel_id, peak_visitors, peak_time FROM present
+QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY peak_visitors DESC, peak_time) = 1
+"""

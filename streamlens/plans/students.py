@@ -83,9 +83,13 @@ def student_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student record with its account's name, age and status, or nulls."""
-    accounts = read_table(spark, data_dir, "accounts").select(
+    return with_accounts(student_rows(spark, data_dir), read_table(spark, data_dir, "accounts"))
+
+
+def with_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Student records joined to the accounts of their ids."""
+    accounts = accounts.select(
         F.col("id").alias("_account_id"), F.col("name").alias("account_name"),
         F.col("age").alias("account_age"), F.col("status").alias("account_status"))
-    rows = student_rows(spark, data_dir)
     joined = rows.join(accounts, F.col("id").cast("bigint") == F.col("_account_id"), "left")
     return joined.select("partition", "offset", "id", "name", "account_name", "account_age", "account_status")

@@ -7,6 +7,7 @@ The tables that they fill are read with the functions beside them.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from streamlens.operators.joins import asof_enrich
 from streamlens.operators.ordered import running_aggregate, time_bucket
 from streamlens.operators.upsert import current_rows
 from streamlens.operators.windows import global_tumbling_sum, tumbling
+from streamlens.plans.students import with_accounts
+from streamlens.sources.stored import stored
 from streamlens.streaming.sinks import read_batches, summed_table, write_batch
 
 TOTALS_SCHEMA = "channel_id STRING, visited BIGINT"
@@ -124,3 +127,22 @@ def start_keyed_enrich(facts: DataFrame, updates: DataFrame, table: str, checkpo
 
 def enriched_facts(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, f"{table}/facts", FACTS_SCHEMA).drop("batch_id")
+
+
+class Lookup:
+    """A lookup table for a running stream, loaded again once it is older than ``seconds``."""
+
+    def __init__(self, load: Callable[[], DataFrame], seconds: float = 600, clock: Callable[[], float] = time.monotonic):
+        self.load, self.seconds, self.clock = load, seconds, clock
+        self.loaded_at, self.rows = 0.0, None
+
+    def current(self) -> DataFrame:
+        """The table as it was when last loaded, kept in the shared folder."""
+        if self.rows is None or self.clock() - self.loaded_at >= self.seconds:
+            self.loaded_at, self.rows = self.clock(), stored(self.load(), "lookup")
+        return self.rows
+
+
+def start_account_lookup(students: DataFrame, accounts: Lookup, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each student record with its account as last loaded."""
+    return start(students, lambda batch, batch_id: write_batch(with_accounts(batch, accounts.current()), table, batch_id), checkpoint, trigger)

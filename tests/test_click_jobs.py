@@ -27,6 +27,8 @@ CASES = [
     (clicks.visitor_retention, clicks_sql.VISITOR_RETENTION_SQL),
     (clicks.click_sessions, clicks_sql.CLICK_SESSIONS_SQL),
     (clicks.pvuv_compaction, clicks_sql.PVUV_COMPACTION_SQL),
+    (clicks.stream_metrics, clicks_sql.STREAM_METRICS_SQL),
+    (clicks.peak_concurrent_visitors, clicks_sql.PEAK_CONCURRENT_VISITORS_SQL),
     (clicks.active_users_hourly, clicks_sql.ACTIVE_USERS_HOURLY_SQL),
 ]
 

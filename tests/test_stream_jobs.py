@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch forms across batches, copies and restarts."""
 
+import time
 from datetime import datetime
 
 from pyspark.sql import Window
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from streamlens.plans import clicks, facts, sensors, students
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import jobs
+from streamlens.streaming.metrics import ProgressTable, click_metrics, start_click_metrics
+from streamlens.streaming.sinks import read_batches
 from streamlens.streaming.topics import student_table
 
 
@@ -85,3 +88,37 @@ def test_student_records_landed_again_count_once(spark, sf001, tmp_path):
              .trigger(availableNow=True).start())
     query.awaitTermination()
     assert rows(spark.table("students_once")) == rows(students.student_topic_table(spark, sf001).select("partition", "offset"))
+
+
+def test_counters_can_be_read_and_survive_restarts(spark, sf001, tmp_path):
+    folder, table, checkpoint = (str(tmp_path / name) for name in ("in", "table", "checkpoint"))
+    records = read_table(spark, sf001, "click_log")
+    in_files(records, folder, "click_log", "offset", 2)
+    progress = ProgressTable(spark, str(tmp_path / "progress"))
+    spark.streams.addListener(progress)
+    try:
+        for _ in range(2):
+            query = start_click_metrics(read_table_stream(spark, folder, "click_log", 1), table, checkpoint, span_seconds=86_400)
+            query.awaitTermination()
+            assert rows(click_metrics(spark, table)) == rows(clicks.stream_metrics(spark, sf001))
+        # The listener hears of a batch a little later than the stream's caller.
+        deadline = time.monotonic() + 60
+        while (found := progress.read(query)).count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        spark.streams.removeListener(progress)
+    assert sum(r.rows_read for r in found.collect()) == sum(int(r.counters["clicks.rows_read"]) for r in found.collect()) == records.count()
+
+
+def test_changed_account_shows_after_the_set_time(spark, tmp_path):
+    # Accounts and a clock made up for the test.
+    now, status = [0.0], ["new"]
+    load = lambda: spark.createDataFrame([(1, "Ann", 30, status[0])], "id long, name string, age int, status string")
+    lookup = jobs.Lookup(load, 600, lambda: now[0])
+    folder, table = str(tmp_path / "in"), str(tmp_path / "table")
+    for offset, now[0] in enumerate([0.0, 599.0, 600.0]):
+        spark.createDataFrame([(0, offset, 1, "Ann")], "partition int, offset long, id int, name string").write.mode("append").parquet(f"{folder}/students.parquet")
+        jobs.start_account_lookup(read_table_stream(spark, folder, "students"), lookup, table, str(tmp_path / "checkpoint")).awaitTermination()
+        status[0] = "changed"
+    found = read_batches(spark, table, "partition INT, offset BIGINT, account_status STRING").orderBy("offset").collect()
+    assert [r.account_status for r in found] == ["new", "new", "changed"]
