@@ -11,6 +11,10 @@ from streamlens.llm import exact_dedup, language_id, packing, quality, similar_t
 from streamlens.llm.storage import Scratch
 from streamlens.sources.tables import read_table
 
+# A text of some length belongs to no known language if the best one explains less than this share of it.
+LEAST_EXPLAINED = 0.1
+SHORT_BYTES = 32
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -26,9 +30,14 @@ def kept_rows(docs: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFr
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; texts that are null or without letters go."""
+    """Documents in one of the languages that the table itself marks.
+
+    Texts that are null or without letters go, and so do those that no language
+    explains, such as other scripts and encoded data. Too short texts tell nothing and stay.
+    """
     filters = language_id.fit(docs)
-    return kept_rows(docs, lambda rows: language_id.predict(rows, filters).where("lang_pred <> 'und'"))
+    known = (F.col("score") >= LEAST_EXPLAINED) | (F.octet_length("text") < SHORT_BYTES)
+    return kept_rows(docs, lambda rows: language_id.predict(rows, filters).where((F.col("lang_pred") != "und") & known))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

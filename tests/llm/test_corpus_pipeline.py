@@ -14,6 +14,8 @@ def test_each_stage_acts_on_what_is_left(spark, tmp_path):
     rows += [(20, None, "en", None, None, None, None), (21, "12 34", "en", "a", None, None, None), (22, text(3) + " ", None, "a", None, None, "x"),
              (23, near, "en", "b", None, None, None), (5, text(5), "en", "a", None, "s", "n"), (None, text(50), "en", "a", None, None, None)]
     rows += [(30 + i, "BUY!! NOW!! CHEAP!! " * (9 + i), "en", "spam", None, None, None) for i in range(8)]
+    # In no language that the table marks.
+    rows += [(50, "Жил-был старик со своею старухой у самого синего моря", None, "a", None, None, None), (51, "qGx9Zk" * 40, None, "a", None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     labels = [(i, 1, 0) for i in range(12)] + [(30 + i, 0, 0) for i in range(5)] + [(2, None, None)]
     folder = str(tmp_path)
