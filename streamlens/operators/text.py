@@ -27,8 +27,11 @@ def windowed_word_count(lines: DataFrame, time: str, seconds: int = 5, value: st
 
 
 def running_word_counts(lines: DataFrame, time: str, value: str = "value",
-                        bucket_seconds: int = 3600) -> DataFrame:
-    """For every token occurrence, that token's count so far in arrival order."""
+                        bucket_seconds: int = 10) -> DataFrame:
+    """For every token occurrence, that token's count so far in arrival order.
+
+    Buckets are short, since one task counts all that a frequent word has in one.
+    """
     tokens = words(lines, value, "space")
     order = [F.col(time), F.col(value), F.col("position")]
     counted = running_aggregate(tokens, ["word"], order, time_bucket(F.col(time), bucket_seconds),

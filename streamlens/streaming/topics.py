@@ -19,7 +19,8 @@ from streamlens.plans.students import STUDENT_FIELDS
 from streamlens.functions.times import event_time_from_text
 from streamlens.operators.clicks import distinct_records
 from streamlens.operators.records import decode_json_records
-from streamlens.streaming.jobs import distinct_stream
+from streamlens.streaming.jobs import distinct_stream, start
+from streamlens.streaming.sinks import console
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
@@ -39,11 +40,25 @@ def read_topic(spark: SparkSession, servers: str, topic: str, start: str = "earl
     return raw.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
 
 
-def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str, fmt: str = "kafka") -> StreamingQuery:
-    """Write the ``value`` column to a topic without a key (at least once)."""
-    return (df.select(F.col("value").cast("string")).writeStream.format(fmt)
-            .option("kafka.bootstrap.servers", servers).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())
+def write_topic(df: DataFrame, options: dict[str, str], checkpoint: str, fmt: str = "kafka", echo: bool = False,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Write the ``value`` column to a topic without a key (at least once), and print it if asked to.
+
+    ``options`` name the target: ``kafka.bootstrap.servers`` and ``topic``, or a ``path`` for a file format.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        values = batch.select(F.col("value").cast("string"))
+        if echo:
+            console(values)
+        values.write.format(fmt).options(**options).mode("append").save()
+
+    return start(df, apply, checkpoint, trigger)
+
+
+def start_relay(lines: DataFrame, options: dict[str, str], checkpoint: str, fmt: str = "kafka", echo: bool = True,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Copy the log lines that report success to another topic, unchanged, and print them."""
+    return write_topic(relay_success(lines), options, checkpoint, fmt, echo, trigger)
 
 
 def relay_success(lines: DataFrame, needle: str = "success") -> DataFrame:
