@@ -2,8 +2,6 @@ import hashlib
 import random
 
 import numpy as np
-import pytest
-
 from streamlens.llm.periodic_runs import find_runs, label_runs, lyndon_lengths, run_digests
 
 

@@ -40,7 +40,7 @@ def samples():
 
 
 @pytest.mark.parametrize("length", [80, 200, 333])
-def test_equals_a_plain_search(spark, length, monkeypatch):
+def test_equals_a_plain_search(spark, length):
     texts = samples()
     df = spark.createDataFrame([(i, t, "clash", i) for i, t in enumerate(texts)], "doc_id long, text string, kept string, bucket int")
     found = {r.doc_id: r for r in cut_repeats(df.repartition(3), length=length).collect()}
