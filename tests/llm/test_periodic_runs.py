@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+
 from streamlens.llm.periodic_runs import find_runs, label_runs, lyndon_lengths, run_digests
 
 
