@@ -21,6 +21,8 @@ PERCENT = 80
 FIRST_SPLIT = 6
 # Members of one block of a group, and queries that meet a block in one task.
 BLOCK, QUERIES = 64, 512
+# Rows in one batch of listed shingles.
+LISTED = 1 << 16
 # Rounds of grouping go on while at least one in so many drawn pairs is similar.
 LEAST_SHARE = 20
 FACTORS = words.mixed(np.arange(1, WORDS + 1))
@@ -192,17 +194,26 @@ def telling_keys(found: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each set with the upper 40 bits of its hashes, in two columns of 4 and 1 bytes."""
+    """Each set as its sorted 64-bit hashes in one binary value."""
     for batch in batches:
         for ids, shingles, counts in distinct_sets(batch["text"]):
             if len(ids):
-                upper, lower = (shingles >> np.uint64(32)).astype(np.uint32), (shingles >> np.uint64(24)).astype(np.uint8)
-                parts = [[x.tobytes() for x in np.split(part, np.cumsum(counts)[:-1])] for part in (upper, lower)]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(p, pa.binary()) for p in parts)], ["node", "upper", "lower"])
+                parts = [x.tobytes() for x in np.split(shingles, np.cumsum(counts)[:-1])]
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(parts, pa.binary())], ["node", "shingles"])
 
 
-def unpacked(upper: bytes, lower: bytes) -> np.ndarray:
-    return np.frombuffer(upper, np.uint32).astype(np.int64) << 8 | np.frombuffer(lower, np.uint8)
+def unpacked(shingles: bytes) -> np.ndarray:
+    return np.frombuffer(shingles, np.uint64)
+
+
+def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set."""
+    for batch in batches:
+        for node, shingles in zip(batch["node"].to_pylist(), batch["shingles"]):
+            values = np.frombuffer(shingles.as_buffer(), np.int64)
+            for part in np.split(values, range(LISTED, len(values), LISTED)):
+                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.full(len(part), node)), pa.array(np.full(len(part), len(values)))],
+                                                 ["shingle", "node", "size"])
 
 
 def common(a: np.ndarray, b: np.ndarray) -> int:
@@ -220,23 +231,36 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
 def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = batch.to_pylist()
-        linked = [similar(unpacked(r["a_upper"], r["a_lower"]), unpacked(r["b_upper"], r["b_lower"])) for r in rows]
+        linked = [similar(unpacked(r["a_shingles"]), unpacked(r["b_shingles"])) for r in rows]
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def open_group(queries: pa.Table, members: pa.Table) -> pa.Table:
-    """Links between queries and a block of a group, opened only for queries that it can hold a match of."""
+def block_union(members: pa.Table) -> pa.Table:
+    """All shingles that a block of a group holds."""
+    union = np.unique(np.concatenate([unpacked(s) for s in members["shingles"].to_pylist()]))
+    return members.select(["group", "block"]).slice(0, 1).append_column("union", pa.array([union.tobytes()], pa.binary()))
+
+
+def qualifying(queries: pa.Table, unions: pa.Table) -> pa.Table:
+    """The queries that share enough shingles with a block's union for a match to be among its members."""
+    if len(queries) and len(unions):
+        union = unpacked(unions["union"][0].as_py())
+        sets = map(unpacked, queries["shingles"].to_pylist())
+        queries = queries.filter(pa.array([100 * common(s, union) >= PERCENT * len(s) for s in sets], pa.bool_()))
+    return queries.select(["group", "block", "part", "node"])
+
+
+def open_block(queries: pa.Table, members: pa.Table) -> pa.Table:
+    """A link from each query to one similar member of every component in a block."""
     links = {"a": [], "b": []}
-    if len(queries) and len(members):
-        sets = [(r["member"], unpacked(r["m_upper"], r["m_lower"])) for r in members.to_pylist()]
-        union = np.unique(np.concatenate([s for _, s in sets]))
-        for row in queries.to_pylist():
-            query = unpacked(row["upper"], row["lower"])
-            if 100 * common(query, union) >= PERCENT * len(query):
-                match = next((member for member, other in sets if similar(query, other)), None)
-                if match is not None:
-                    links["a"].append(row["node"])
-                    links["b"].append(match)
+    sets = [(r["node"], r["component"], unpacked(r["shingles"])) for r in members.to_pylist()] if len(queries) else []
+    for row in queries.to_pylist():
+        query, linked = unpacked(row["shingles"]), set()
+        for member, component, other in sets:
+            if member != row["node"] and component not in linked and similar(query, other):
+                linked.add(component)
+                links["a"].append(row["node"])
+                links["b"].append(member)
     return pa.table(links, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
@@ -255,11 +279,10 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     another group that it shares a key with, drawn anew in every round, and their
     groups become one if the two are similar, while this finds links; so groups of near copies form without comparing all pairs. What
     is left is the search between groups: a node is a query to the other groups
-    it shares a key with, the union of a group's shingles bounds what the query
+    it shares one of its rarest shingles with, the union of a group's shingles bounds what the query
     can have in common with any member, and only groups that can hold a match
     are opened. No link is lost: one that is not found joins nodes already
-    connected. Hashes stand for words and shingles throughout; the chance that a
-    collision changes a result is below one in 10^9 for each pair compared.
+    connected. Hashes of 64 bits stand for words and shingles throughout.
     """
     spark, scratch = docs.sparkSession, Scratch(docs, "similar-texts")
     source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
@@ -269,7 +292,7 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                           .repartitionById(buckets, "bucket").mapInArrow(shared_keys, "key long, node long, spare long"))
     postings = scratch.store(telling_keys(found, scratch))
     nodes = postings.select("node").distinct()
-    sets = scratch.store(texts.mapInArrow(packed_sets, "node long, upper binary, lower binary").join(nodes, "node").dropDuplicates(["node"]))
+    sets = scratch.store(texts.mapInArrow(packed_sets, "node long, shingles binary").join(nodes, "node").dropDuplicates(["node"]))
     members = scratch.store(postings.select("node", F.col("node").alias("group")).distinct())
     links, round_number = None, 0
     while True:
@@ -283,7 +306,7 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         pairs = scratch.store(postings.where("group <> other").groupBy(F.col("node").alias("a")).agg(F.min_by("leader", drawn).alias("b")))
         asked = pairs.count()
         found = scratch.store(pairs.join(prefixed(sets, "a"), "a").join(prefixed(sets, "b"), "b")
-                              .select("a", "b", "a_upper", "a_lower", "b_upper", "b_lower").mapInArrow(verify, "a long, b long"))
+                              .select("a", "b", "a_shingles", "b_shingles").mapInArrow(verify, "a long, b long"))
         linked = found.count()
         links = found if links is None else links.union(found)
         if linked:
@@ -307,7 +330,7 @@ def docs_schema(source: DataFrame) -> str:
 
 
 def prefixed(sets: DataFrame, name: str) -> DataFrame:
-    return sets.select(F.col("node").alias(name), F.col("upper").alias(f"{name}_upper"), F.col("lower").alias(f"{name}_lower"))
+    return sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
 
 
 def regrouped(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -316,28 +339,81 @@ def regrouped(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFra
     return scratch.store(members.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("group")))
 
 
+def rarest_shingles(postings: DataFrame, members: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """(shingle, node, size, place, common) of the first shingles of each set that shares a key with another group.
+
+    ``place`` is the number of shingles of the set that come before, the rarest
+    first. A set similar to this one has at least one shingle in common with it
+    among those returned here. ``common`` is the set's most frequent shingle.
+    """
+    grouped = postings.join(members, "node")
+    split = grouped.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("last")).where("least < last")
+    nodes = grouped.join(split, "key", "left_semi").select("node").distinct()
+    held = scratch.store(sets.join(nodes, "node", "left_semi").mapInArrow(listed, "shingle long, node long, size long"))
+    # Shingles of a single set come before all others and match nothing, so their number is enough.
+    shared = held.join(held.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shingle")
+    of_node = Window.partitionBy("node")
+    place = F.col("size") - F.count("*").over(of_node) + F.row_number().over(of_node.orderBy("sets", "shingle")) - 1
+    common = F.max(F.struct("sets", "shingle")).over(of_node)["shingle"]
+    first = shared.withColumn("place", place).withColumn("common", common).where(100 * (F.col("size") - F.col("place")) >= PERCENT * F.col("size"))
+    return scratch.store(first.select("shingle", "node", "size", "place", "common"))
+
+
+def token_groups(first: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, component, group): connected sets are a group, and sets still alone form groups by their most frequent shingle.
+
+    The latter have odd numbers, which no node has.
+    """
+    nodes = first.select("node", "common").distinct().join(members.withColumnRenamed("group", "component"), "node")
+    alone = nodes.groupBy("component").agg((F.count("*") == 1).alias("alone"))
+    group = F.when(F.col("alone"), F.col("common").bitwiseOR(F.lit(1))).otherwise(F.col("component"))
+    return nodes.join(alone, "component").select("node", "component", group.alias("group"))
+
+
+def group_queries(first: DataFrame) -> DataFrame:
+    """(node, group) where the group may hold a set similar to the node's and no larger.
+
+    Two sets of similarity J have J / (1 + J) of their summed sizes in common. What
+    they share stands at or after their first common shingle, so its place in both
+    tells whether enough can follow. Variants of one text that are all too far from
+    it differ from each other in their rarest shingles and never meet here, however many there are.
+    """
+    enough = lambda size, place, both: (100 + PERCENT) * (F.col(size) - F.col(place)) >= PERCENT * both
+    others = (first.where(enough("size", "place", 2 * F.col("size")))
+              .groupBy("shingle", F.col("group").alias("other"), F.col("size").alias("other_size"))
+              .agg(F.min("place").alias("other_place"), F.min("node").alias("least"), F.max("node").alias("last")))
+    both = F.col("size") + F.col("other_size")
+    smaller = (F.col("other_size") < F.col("size")) | ((F.col("other_size") == F.col("size")) & (F.col("other") <= F.col("group")))
+    # Sets in a group of unconnected ones are compared with each other too, but none with itself alone.
+    apart = (F.col("other") != F.col("group")) | ((F.col("other").bitwiseAND(F.lit(1)) == 1) & ((F.col("least") != F.col("node")) | (F.col("last") != F.col("node"))))
+    near = (F.col("query.shingle") == F.col("held.shingle")) & apart & smaller
+    pairs = first.alias("query").join(others.alias("held"), near & enough("size", "place", both) & enough("other_size", "other_place", both))
+    return pairs.select("node", F.col("other").alias("group")).distinct()
+
+
 def links_between(postings: DataFrame, members: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Links of nodes to groups other than their own that they share a key with.
+    """Links between sets that are not connected yet.
 
-    A group is asked only if, of its members with that key, some may be near
-    enough in size: similar sets differ by a fifth of the larger one at most.
+    Groups are cut into blocks, each with the union of its members' shingles.
+    Only blocks whose union can hold a match of a query are opened.
     """
-    sized = sets.select("node", (F.octet_length("upper") / 4).alias("size"))
-    grouped = postings.join(members, "node").join(sized, "node")
-    others = grouped.groupBy("key", F.col("group").alias("other")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    near = (F.col("other") < F.col("query.group")) & (100 * F.col("most") >= PERCENT * F.col("size")) & (PERCENT * F.col("least") <= 100 * F.col("size"))
-    left, right = grouped.alias("query"), others.alias("group")
-    pairs = left.join(right, (F.col("query.key") == F.col("group.key")) & near)
-    queries = scratch.store(pairs.select("node", "other").distinct())
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    parts = queries.groupBy("other").agg(F.ceil(F.count("*") / QUERIES).alias("parts")).withColumnRenamed("other", "group").join(sizes, "group")
-    spread = lambda name, size: F.pmod(F.xxhash64(name), F.col(size))
+    first = rarest_shingles(postings, members, sets, scratch)
+    members = scratch.store(token_groups(first, members))
+    queries = scratch.store(group_queries(first.join(members, "node")))
+    asked = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERIES).alias("parts"))
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(asked, "group")
+    spread = lambda size: F.pmod(F.xxhash64("node"), F.col(size))
     every = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.col(size) - 1))
-    left = (queries.withColumnRenamed("other", "group").join(parts, "group").withColumn("part", spread("node", "parts"))
-            .withColumn("block", every("blocks")).join(sets, "node").select("group", "block", "part", "node", "upper", "lower"))
-    right = (members.join(parts, "group").withColumn("block", spread("node", "blocks")).withColumn("part", every("parts")).join(sets, "node")
-             .select("group", "block", "part", F.col("node").alias("member"), F.col("upper").alias("m_upper"), F.col("lower").alias("m_lower")))
-    return left.groupBy("group", "block", "part").cogroup(right.groupBy("group", "block", "part")).applyInArrow(open_group, "a long, b long")
+    held = scratch.store(members.join(sizes, "group").withColumn("block", spread("blocks")).join(sets, "node").select("group", "block", "parts", "node", "component", "shingles"))
+    unions = scratch.store(held.groupBy("group", "block").applyInArrow(block_union, "group long, block long, union binary"))
+    parts = held.select("group", "block", "parts").distinct().withColumn("part", every("parts")).drop("parts")
+    asking = queries.join(sizes, "group").withColumn("part", spread("parts")).withColumn("block", every("blocks")).join(sets, "node")
+    place = ["group", "block", "part"]
+    passed = scratch.store(asking.select(*place, "node", "shingles").groupBy(place).cogroup(unions.join(parts, ["group", "block"]).groupBy(place))
+                           .applyInArrow(qualifying, "group long, block long, part long, node long"))
+    wanted = passed.select([F.col(c).alias(c) for c in place]).distinct()
+    opened = held.join(wanted, ["group", "block"]).select(*place, "node", "component", "shingles")
+    return passed.join(sets, "node").groupBy(place).cogroup(opened.groupBy(place)).applyInArrow(open_block, "a long, b long")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

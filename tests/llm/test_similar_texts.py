@@ -45,6 +45,9 @@ def test_components_equal_brute_force(spark):
                 texts.append(edited(rng, base, share))
                 texts.append(edited(rng, texts[-1], share))
             texts += [f"{base} {passage}", f"{base} {edited(rng, base, 1)[:len(base) // 5]}"]
+    # Many variants of a text that is not among them: most are near to each other, yet not similar enough.
+    base = " ".join(f"v{i}" for i in range(120))
+    texts += [edited(rng, base, share) for share in (0.01, 0.015, 0.02, 0.025, 0.03) for _ in range(16)]
     docs = list(enumerate(texts))
     rng.shuffle(docs)
     df = spark.createDataFrame([(i, t, "clash") for i, t in docs], "doc_id long, text string, node string")
