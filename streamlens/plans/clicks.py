@@ -381,3 +381,26 @@ def peak_concurrent_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     present = running_aggregate(changes, ["channel_id"], [F.col("time")], millis_bucket(F.col("time"), ARRIVAL_BUCKET_SECONDS), F.col("change"), "present")
     peak = present.groupBy("channel_id").agg(F.max(F.struct("present", (-F.col("time")).alias("earlier"))).alias("peak"))
     return peak.select("channel_id", F.col("peak.present").alias("peak_visitors"), (-F.col("peak.earlier")).alias("peak_time"))
+
+
+def trending_products(spark: SparkSession, data_dir: str, hours: int = 24, top: int = 10) -> DataFrame:
+    """The products with the most distinct visitors in the ``hours`` before each full UTC hour.
+
+    A visitor stays in a product's windows until ``hours`` after their last click
+    on it, so the number of visitors is that of arrivals less departures. No
+    click is copied into each window that covers it.
+    """
+    hour = F.floor(F.col("timestamp") / 3_600_000)
+    seen = (clicks(spark, data_dir, ["produce_id", "user_id", "timestamp"]).where("produce_id IS NOT NULL")
+            .select("produce_id", "user_id", hour.alias("hour")).distinct())
+    again = F.lead("hour").over(Window.partitionBy("produce_id", "user_id").orderBy("hour"))
+    stays = seen.select("produce_id", (F.col("hour") + 1).alias("first"), F.least(F.col("hour") + hours, again).alias("last"))
+    moves = F.inline(F.array(F.struct(F.col("first").alias("hour"), F.lit(1).alias("change")),
+                             F.struct((F.col("last") + 1).alias("hour"), F.lit(-1).alias("change"))))
+    changes = stays.select("produce_id", moves).groupBy("produce_id", "hour").agg(F.sum("change").alias("change"))
+    in_time = Window.partitionBy("produce_id").orderBy("hour")
+    levels = changes.select("produce_id", "hour", F.sum("change").over(in_time).alias("visitors"), F.lead("hour").over(in_time).alias("next"))
+    ends = levels.where("visitors > 0").select("produce_id", "visitors", F.explode(F.sequence("hour", F.col("next") - 1)).alias("hour"))
+    rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("visitors"), "produce_id"))
+    return (ends.withColumn("rank", rank).where(F.col("rank") <= top)
+            .select((F.col("hour") * 3_600_000).alias("window_end"), "rank", "produce_id", "visitors"))

@@ -271,3 +271,12 @@ PEAK_CONCURRENT_VISITORS_SQL = VALID_CLICKS_CTE + r"""
 SELECT channel_id, peak_visitors, peak_time FROM present
 QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY peak_visitors DESC, peak_time) = 1
 """
+
+TRENDING_PRODUCTS_SQL = VALID_CLICKS_CTE + r"""
+, counted AS (
+  SELECT ("timestamp" // 3600000 + later.hours) * 3600000 AS window_end, produce_id, count(DISTINCT user_id) AS visitors
+  FROM clicks CROSS JOIN range(1, 25) AS later(hours) WHERE produce_id IS NOT NULL GROUP BY ALL
+)
+SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY visitors DESC, produce_id) AS rank, produce_id, visitors
+FROM counted QUALIFY rank <= 10
+"""

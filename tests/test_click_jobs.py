@@ -29,6 +29,7 @@ CASES = [
     (clicks.pvuv_compaction, clicks_sql.PVUV_COMPACTION_SQL),
     (clicks.stream_metrics, clicks_sql.STREAM_METRICS_SQL),
     (clicks.peak_concurrent_visitors, clicks_sql.PEAK_CONCURRENT_VISITORS_SQL),
+    (clicks.trending_products, clicks_sql.TRENDING_PRODUCTS_SQL),
     (clicks.active_users_hourly, clicks_sql.ACTIVE_USERS_HOURLY_SQL),
 ]
 
