@@ -39,3 +39,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_filters_do_not_read_the_json_again(spark, sf001):
+    reads = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+    valid = clicks.clicks(spark, sf001, ["user_id", "produce_id"])
+    assert reads(valid.where("produce_id IS NOT NULL AND user_id > '1'")) == reads(valid) > 0
