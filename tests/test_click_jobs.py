@@ -45,3 +45,8 @@ def test_filters_do_not_read_the_json_again(spark, sf001):
     reads = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
     valid = clicks.clicks(spark, sf001, ["user_id", "produce_id"])
     assert reads(valid.where("produce_id IS NOT NULL AND user_id > '1'")) == reads(valid) > 0
+
+
+def test_trending_products_read_each_json_text_once(spark, sf001):
+    reads = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+    assert reads(clicks.trending_products(spark, sf001)) == reads(clicks.clicks(spark, sf001)) > 0
