@@ -47,6 +47,11 @@ def test_filters_do_not_read_the_json_again(spark, sf001):
     assert reads(valid.where("produce_id IS NOT NULL AND user_id > '1'")) == reads(valid) > 0
 
 
+def test_daily_visitors_decode_the_topic_once(spark, sf001):
+    plan = clicks.new_visitors_daily(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+
+
 def test_reject_counts_do_not_shuffle_the_texts(spark, sf001):
     plan = clicks.click_reject_counts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Aggregate [" in line and " value#" in line]
