@@ -37,6 +37,16 @@ def test_table_reads_the_same_after_compaction_and_replays(spark, tmp_path):
     assert totals(spark, path) == expected | {"a": 10}
 
 
+def test_several_tasks_write_small_batches(spark, tmp_path):
+    path = str(tmp_path / "counts")
+    made = commit_batches(spark.range(60).selectExpr("id AS batch_id", "'a' AS key", "id AS n"), path)
+    tasks = {name.split("-")[1] for folder in made for name in os.listdir(folder) if name.startswith("part-")}
+    assert len(tasks) > 1
+    compact_batches(spark, path, SCHEMA, summed(["key"], ["n"]), made=made)
+    assert totals(spark, path) == {"a": sum(range(60))}
+    assert not [name for name in os.listdir(path) if name.startswith("batch_id=")]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_change_feed(spark, data_root, folder):
     # Name and age of tied rows may come from any of them.
