@@ -21,6 +21,8 @@ PERCENT = 80
 FIRST_SPLIT = 6
 # Members of one block of a group, and queries that meet a block in one task.
 BLOCK, QUERIES = 64, 512
+# What names the queries and the block that meet in one task.
+PLACE = ["group", "block", "part"]
 # Rows in one batch of listed shingles.
 LISTED = 1 << 16
 # Rounds of grouping go on while at least one in so many drawn pairs is similar.
@@ -251,14 +253,21 @@ def qualifying(queries: pa.Table, unions: pa.Table) -> pa.Table:
 
 
 def open_block(queries: pa.Table, members: pa.Table) -> pa.Table:
-    """A link from each query to one similar member of every component in a block."""
-    links = {"a": [], "b": []}
+    """Links that connect the queries with the members of a block they are similar to, and no more than that takes."""
+    links, joined = {"a": [], "b": []}, {}
+
+    def whole(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
     sets = [(r["node"], r["component"], unpacked(r["shingles"])) for r in members.to_pylist()] if len(queries) else []
     for row in queries.to_pylist():
-        query, linked = unpacked(row["shingles"]), set()
+        query, own = unpacked(row["shingles"]), whole(row["component"])
         for member, component, other in sets:
-            if member != row["node"] and component not in linked and similar(query, other):
-                linked.add(component)
+            component = whole(component)
+            if component != own and similar(query, other):
+                joined[component] = own
                 links["a"].append(row["node"])
                 links["b"].append(member)
     return pa.table(links, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
@@ -314,7 +323,7 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         postings, round_number = postings.select("key", "node"), round_number + 1
         if LEAST_SHARE * linked <= asked:
             break
-    links = scratch.store(links.union(links_between(postings, members, sets, scratch)))
+    links = links_between(postings, members, links, sets, scratch)
     members = regrouped(members, links, scratch)
     described = scratch.store(source.mapInArrow(describe, docs_schema(source)))
     classes = described.groupBy("node", "size").agg(F.min("id").alias("least")).join(members, "node", "left")
@@ -391,29 +400,41 @@ def group_queries(first: DataFrame) -> DataFrame:
     return pairs.select("node", F.col("other").alias("group")).distinct()
 
 
-def links_between(postings: DataFrame, members: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """Links between sets that are not connected yet.
+def links_between(postings: DataFrame, members: DataFrame, links: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """``links`` and those between sets that they do not connect yet.
 
     Groups are cut into blocks, each with the union of its members' shingles.
-    Only blocks whose union can hold a match of a query are opened.
+    Only blocks whose union can hold a match of a query are opened. Each query
+    opens one of them first. That connects most of what belongs together, so the
+    search of all blocks does not find a link for every pair of similar sets.
     """
     first = rarest_shingles(postings, members, sets, scratch)
-    members = scratch.store(token_groups(first, members))
-    queries = scratch.store(group_queries(first.join(members, "node")))
+    grouped = scratch.store(token_groups(first, members))
+    queries = scratch.store(group_queries(first.join(grouped, "node")))
     asked = queries.groupBy("group").agg(F.ceil(F.count("*") / QUERIES).alias("parts"))
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(asked, "group")
+    sizes = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(asked, "group")
     spread = lambda size: F.pmod(F.xxhash64("node"), F.col(size))
     every = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.col(size) - 1))
-    held = scratch.store(members.join(sizes, "group").withColumn("block", spread("blocks")).join(sets, "node").select("group", "block", "parts", "node", "component", "shingles"))
+    held = scratch.store(grouped.join(sizes, "group").withColumn("block", spread("blocks")).join(sets, "node").select("group", "block", "parts", "node", "shingles"))
     unions = scratch.store(held.groupBy("group", "block").applyInArrow(block_union, "group long, block long, union binary"))
     parts = held.select("group", "block", "parts").distinct().withColumn("part", every("parts")).drop("parts")
     asking = queries.join(sizes, "group").withColumn("part", spread("parts")).withColumn("block", every("blocks")).join(sets, "node")
-    place = ["group", "block", "part"]
-    passed = scratch.store(asking.select(*place, "node", "shingles").groupBy(place).cogroup(unions.join(parts, ["group", "block"]).groupBy(place))
+    passed = scratch.store(asking.select(*PLACE, "node", "shingles").groupBy(PLACE).cogroup(unions.join(parts, ["group", "block"]).groupBy(PLACE))
                            .applyInArrow(qualifying, "group long, block long, part long, node long"))
-    wanted = passed.select([F.col(c).alias(c) for c in place]).distinct()
-    opened = held.join(wanted, ["group", "block"]).select(*place, "node", "component", "shingles")
-    return passed.join(sets, "node").groupBy(place).cogroup(opened.groupBy(place)).applyInArrow(open_block, "a long, b long")
+    drawn = passed.groupBy("node").agg(F.min_by(F.struct(*PLACE), F.xxhash64("node", *PLACE)).alias("place")).select("place.*", "node")
+    links = links.union(scratch.store(opened(drawn, held, members, sets)))
+    return links.union(scratch.store(opened(passed, held, regrouped(members, links, scratch), sets)))
+
+
+def opened(queries: DataFrame, held: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links from queries to similar members of the blocks they ask, where these are not connected yet."""
+    inside = held.select("group", "block", "node", "shingles").join(members.select("node", F.col("group").alias("component")), "node")
+    span = inside.groupBy("group", "block").agg(F.min("component").alias("least"), F.max("component").alias("last"))
+    asking = (queries.join(members.select("node", F.col("group").alias("own")), "node").join(span, ["group", "block"])
+              .where("own <> least OR own <> last").select(*PLACE, "node", F.col("own").alias("component")))
+    wanted = asking.select([F.col(c).alias(c) for c in PLACE]).distinct()
+    blocks = inside.join(wanted, ["group", "block"]).select(*PLACE, "node", "component", "shingles")
+    return asking.join(sets, "node").groupBy(PLACE).cogroup(blocks.groupBy(PLACE)).applyInArrow(open_block, "a long, b long")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from streamlens.llm import similar_texts, words
 
@@ -80,3 +81,13 @@ def test_similar_sets_share_more_keys_than_they_spare():
                 needed.append([f[2][0] for f in found])
             # In the size class that both have, each shares more keys than it has to spare.
             assert any(len(a & b) > max(x, y) for a, x in zip(keys[0], needed[0]) for b, y in zip(keys[1], needed[1])), (size, dropped)
+
+
+def test_similar_sets_of_a_block_are_connected_without_a_link_for_every_pair():
+    base = np.arange(100, dtype=np.uint64)
+    sets = pa.Table.from_pylist([{"node": i, "component": i, "shingles": np.delete(base, i).tobytes()} for i in range(40)])
+    links = similar_texts.open_block(sets, sets).to_pylist()
+    reached = {0}
+    for _ in links:
+        reached |= {n for r in links if reached & {r["a"], r["b"]} for n in (r["a"], r["b"])}
+    assert reached == set(range(40)) and len(links) == 39
