@@ -103,7 +103,8 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     result is unioned with the other rows, so no join is needed.
     """
     keys = list(keys)
-    staged = df.withColumn(BUCKET, bucket).withColumn("_cur", values)
+    # The values are made from the row's own columns after it has moved, so they add nothing to the shuffle.
+    staged = df.withColumn(BUCKET, bucket).repartition(*keys, BUCKET).withColumn("_cur", values)
     inner = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     staged = staged.withColumns({
         "_lag": F.lag("_cur").over(inner),

@@ -7,6 +7,7 @@ from streamlens.plans import logs, sensors
 from streamlens.sources.tables import read_table, read_table_stream
 from streamlens.streaming import files
 from streamlens.streaming.files import start_rolling_lines
+from streamlens.streaming.sinks import read_spans
 from streamlens.streaming.topics import relay_success, sensor_windows, start_relay, student_table, topic_options
 
 
@@ -58,3 +59,10 @@ def test_line_files_roll_by_size(spark, sf001, tmp_path):
     query.stop()
     assert len(list(target.glob("part-*"))) == -(-lines.count() // 50)
     assert sorted(r.value for r in spark.read.text(str(target)).collect()) == sorted(r.value for r in lines.collect())
+
+
+def test_rows_of_spans_that_no_batch_wrote_are_joined_without_moving_any(spark, tmp_path):
+    known = read_spans(spark, f"{tmp_path}/clicks", "offset BIGINT", [1, 2], 1)
+    new = spark.range(5).withColumnRenamed("id", "offset").join(known, ["offset"], "left_anti")
+    assert "Join" not in new._jdf.queryExecution().optimizedPlan().toString()
+    assert new.count() == 5
