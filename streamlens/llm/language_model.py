@@ -21,6 +21,57 @@ SWEEPS, AVERAGED = 3, 2
 # Words above this share of a sample of documents are dealt to several tasks by their contexts.
 FREQUENT, SAMPLE_DOCS, PLACES = 1 / 500, 2000, 64
 END = np.uint64(1)
+# So many common words are written as numbers of two bytes; the last such number marks any other word.
+COMMON = (1 << 16) - 1
+# Texts whose tokens are dealt together, in bytes.
+DEALT_BYTES = 1 << 23
+# Sums of logarithms travel as whole numbers of this fraction.
+FRACTION = 1 << 24
+# Packed columns: of dealt tokens, of a bucket's entries, and of the texts that hold them.
+DEALT = ("word", "other_words", "lengths", "context", "other_contexts", "row", "seen", "number", "learned")
+ENTRIES = ("word", "lengths", "context", "other_contexts", "customers")
+HELD = ("held", "texts", "steps", "seen")
+SUMS = ("score", "base", "n_known", "n_tokens")
+
+
+def binary(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} binary" for c in columns)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers compressed, all their lowest bytes first, so that small ones take little room."""
+    planes = numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size, count = np.dtype(kind).itemsize, int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=size * count, codec="zstd", asbytes=True), np.uint8)
+    return np.frombuffer(planes.reshape(size, count).T.tobytes(), kind)
+
+
+class Names:
+    """Short names of common words for storage. Other words keep their whole hash, so none are merged."""
+
+    def __init__(self, common: np.ndarray):
+        self.common, self.order = common, np.argsort(common)
+        self.ordered = common[self.order]
+
+    def packed(self, hashes: np.ndarray) -> tuple[bytes, bytes]:
+        """The name of each word, and the hashes of those without one."""
+        names = np.full(len(hashes), COMMON, np.uint16)
+        if len(self.common):
+            place = np.minimum(np.searchsorted(self.ordered, hashes), len(self.common) - 1)
+            named = self.ordered[place] == hashes
+            names[named] = self.order[place[named]]
+        return packed(names), packed(hashes[names == COMMON])
+
+    def unpacked(self, names: bytes, others: bytes) -> np.ndarray:
+        names = unpacked(names, np.uint16)
+        hashes = np.empty(len(names), np.uint64)
+        named = names != COMMON
+        hashes[named], hashes[~named] = self.common[names[named]], unpacked(others, np.uint64)
+        return hashes
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,11 +89,11 @@ def share(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def deal(frequent: np.ndarray, buckets: int):
+def deal(frequent: np.ndarray, buckets: int, names: Names):
     """Distinct (word, context, row) of each slice of texts with their counts, by bucket of the word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in words.slices(batch["text"]):
+            for first, end, data, offsets in words.slices(batch["text"], DEALT_BYTES):
                 hashes, contexts, rows = tokens(data, offsets)
                 place = np.where(np.isin(hashes, frequent), contexts % np.uint64(PLACES), np.uint64(0))
                 bucket = share(words.mixed(hashes + place), buckets)
@@ -58,37 +109,43 @@ def deal(frequent: np.ndarray, buckets: int):
                     part = slice(cuts[i], cuts[i + 1])
                     word, lengths = np.unique(hashes[part], return_counts=True)
                     used, place = np.unique(rows[part], return_inverse=True)
-                    columns = [word, lengths.astype(np.uint32), contexts[part], place.astype(np.uint16),
-                               seen[part].astype(np.uint32), numbers[used], learned[used].astype(np.uint8)]
-                    yield pa.RecordBatch.from_arrays([pa.array([int(i)], pa.int32()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-                                                     ["bucket", "word", "lengths", "context", "row", "seen", "number", "learned"])
+                    columns = [*names.packed(word), packed(lengths.astype(np.uint32)), *names.packed(contexts[part]), packed(place.astype(np.uint16)),
+                               packed(seen[part].astype(np.uint32)), packed(np.diff(numbers[used], prepend=0)), packed(learned[used].astype(np.uint8))]
+                    yield pa.RecordBatch.from_arrays([pa.array([int(i)], pa.int32()), *(pa.array([c], pa.binary()) for c in columns)], ["bucket", *DEALT])
     return run
 
 
-def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def gather(names: Names):
     """The restaurants' entries of one bucket: each word, its contexts, and the customers that training texts bring."""
-    parts = []
-    for batch in batches:
-        for r in batch.to_pylist():
-            bucket = r["bucket"]
-            word = np.repeat(np.frombuffer(r["word"], np.uint64), np.frombuffer(r["lengths"], np.uint32))
-            row = np.frombuffer(r["row"], np.uint16)
-            parts.append((word, np.frombuffer(r["context"], np.uint64), np.frombuffer(r["number"], np.int64)[row], np.frombuffer(r["seen"], np.uint32),
-                          np.frombuffer(r["learned"], np.uint8)[row]))
-    if parts:
-        word, context, number, seen, learned = (np.concatenate(p) for p in zip(*parts))
-        del parts
-        order = np.lexsort((context, word))
-        word, context, number, seen, learned = (x[order] for x in (word, context, number, seen, learned))
-        new_word = np.concatenate([[True], word[1:] != word[:-1]])
-        new = new_word | np.concatenate([[True], context[1:] != context[:-1]])
-        entries = np.flatnonzero(new)
-        customers = np.add.reduceat(seen * learned.astype(np.int64), entries)
-        held = np.diff(np.concatenate([entries, [len(word)]])).astype(np.uint32)
-        texts, place = np.unique(number, return_inverse=True)
-        columns = [word[new_word], (np.cumsum(new_word) - 1)[entries].astype(np.uint32), context[entries], customers, held, texts, place.astype(np.uint32), seen]
-        yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([int(word[0] >> np.uint64(1))]), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-                                         ["bucket", "seed", "word", "of_word", "context", "customers", "held", "texts", "place", "seen"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            for r in batch.to_pylist():
+                bucket = r["bucket"]
+                word = np.repeat(names.unpacked(r["word"], r["other_words"]), unpacked(r["lengths"], np.uint32))
+                row = unpacked(r["row"], np.uint16)
+                parts.append((word, names.unpacked(r["context"], r["other_contexts"]), np.cumsum(unpacked(r["number"], np.int64))[row],
+                              unpacked(r["seen"], np.uint32), unpacked(r["learned"], np.uint8)[row]))
+        if parts:
+            word, context, number, seen, learned = (np.concatenate(p) for p in zip(*parts))
+            del parts
+            order = np.lexsort((number, context, word))
+            word, context, number, seen, learned = (x[order] for x in (word, context, number, seen, learned))
+            new_word = np.concatenate([[True], word[1:] != word[:-1]])
+            new = new_word | np.concatenate([[True], context[1:] != context[:-1]])
+            entries = np.flatnonzero(new)
+            customers = np.add.reduceat(seen * learned.astype(np.int64), entries)
+            held = np.diff(np.concatenate([entries, [len(word)]])).astype(np.uint32)
+            texts, place = np.unique(number, return_inverse=True)
+            lengths = np.bincount((np.cumsum(new_word) - 1)[entries]).astype(np.uint32)
+            # Within an entry the texts are in order, so that steps from one to the next are short.
+            steps = np.diff(place, prepend=0)
+            steps[entries] = place[entries]
+            columns = [packed(word[new_word]), packed(lengths), *names.packed(context[entries]), packed(customers), packed(held),
+                       packed(np.diff(texts, prepend=0)), packed(steps.astype(np.uint32)), packed(seen)]
+            yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([int(word[0] >> np.uint64(1))]), *(pa.array([c], pa.binary()) for c in columns)],
+                                             ["bucket", "seed", *ENTRIES, *HELD])
+    return run
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -111,10 +168,10 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
 class Bucket:
     """The entries of one bucket, reseated sweep by sweep from what all buckets reported of the sweep before."""
 
-    def __init__(self, row: dict, frequent: np.ndarray):
-        kinds = {"word": np.uint64, "of_word": np.uint32, "context": np.uint64, "customers": np.int64}
-        self.word, self.of_word, context, self.customers = (np.frombuffer(row[c], k) for c, k in kinds.items())
-        self.contexts, self.context = np.unique(context, return_inverse=True)
+    def __init__(self, row: dict, frequent: np.ndarray, names: Names):
+        self.word, self.customers = unpacked(row["word"], np.uint64), unpacked(row["customers"], np.int64)
+        self.of_word = np.repeat(np.arange(len(self.word)), unpacked(row["lengths"], np.uint32))
+        self.contexts, self.context = np.unique(names.unpacked(row["context"], row["other_contexts"]), return_inverse=True)
         self.seed = row["seed"]
         self.frequent = np.searchsorted(frequent, self.word) if len(frequent) else np.zeros(len(self.word), np.int64)
         self.shared = np.isin(self.word, frequent)
@@ -171,18 +228,18 @@ def with_tables(batches: Iterator[pa.RecordBatch], states: list[dict]) -> Iterat
                 replies.append(row)
     for entries, replies in found.values():
         replies.sort(key=lambda r: (r["sweep"], r["part"]))
-        tables = [b"".join(r["totals"] for r in replies if r["sweep"] == k) for k in range(len(states))]
-        yield entries, [state | {"tables": np.frombuffer(t, np.int64)} for state, t in zip(states, tables)]
+        tables = [np.concatenate([unpacked(r["totals"], np.int64) for r in replies if r["sweep"] == k]) for k in range(len(states))]
+        yield entries, [state | {"tables": t} for state, t in zip(states, tables)]
 
 
-def report(states: list[dict], frequent: np.ndarray, buckets: int):
+def report(states: list[dict], frequent: np.ndarray, buckets: int, names: Names):
     """What a bucket adds to the state after its next sweep: tables of contexts, by range of contexts, and ``sums``.
 
     The sums are of each frequent word's customers above, then of all tables, top tables and words.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, known in with_tables(batches, states):
-            bucket = Bucket(row, frequent)
+            bucket = Bucket(row, frequent, names)
             if known:
                 for _, tables, sent, top in replay(bucket, known):
                     pass
@@ -193,34 +250,38 @@ def report(states: list[dict], frequent: np.ndarray, buckets: int):
             sums = np.concatenate([often, [tables.sum(), top.sum(), np.count_nonzero(bucket.counts[~bucket.shared])]]).astype(np.int64)
             cuts = np.searchsorted(share(bucket.contexts, buckets), np.arange(buckets + 1))
             parts = np.flatnonzero(np.diff(cuts))
+            columns = zip(*[(*names.packed(bucket.contexts[cuts[i]:cuts[i + 1]]), packed(held[cuts[i]:cuts[i + 1]])) for i in parts])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(parts, pa.int32()), pa.array([row["bucket"]] * len(parts), pa.int32()), *(pa.array([x[cuts[i]:cuts[i + 1]].tobytes() for i in parts], pa.binary()) for x in (bucket.contexts, held)),
-                 pa.array([sums.tobytes()] + [None] * (len(parts) - 1), pa.binary())], ["part", "bucket", "contexts", "tables", "sums"])
+                [pa.array(parts, pa.int32()), pa.array([row["bucket"]] * len(parts), pa.int32()), *(pa.array(c, pa.binary()) for c in columns),
+                 pa.array([sums.tobytes()] + [None] * (len(parts) - 1), pa.binary())], ["part", "bucket", "contexts", "other_contexts", "tables", "sums"])
     return run
 
 
-def add_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def add_tables(names: Names):
     """Answer each bucket with the tables that its contexts of one range have over all buckets."""
-    found = [b for b in batches if b.num_rows]
-    if found:
-        asked = pa.Table.from_batches(found)
-        contexts = [np.frombuffer(x, np.uint64) for x in asked["contexts"].to_pylist()]
-        _, place = np.unique(np.concatenate(contexts), return_inverse=True)
-        totals = np.bincount(place, np.concatenate([np.frombuffer(x, np.int64) for x in asked["tables"].to_pylist()])).astype(np.int64)[place]
-        answers = pa.array([x.tobytes() for x in np.split(totals, np.cumsum([len(x) for x in contexts])[:-1])], pa.binary())
-        yield from pa.table({"bucket": asked["bucket"], "part": asked["part"], "totals": answers, "sums": asked["sums"]}).to_batches()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [b for b in batches if b.num_rows]
+        if found:
+            asked = pa.Table.from_batches(found)
+            contexts = [names.unpacked(*x) for x in zip(asked["contexts"].to_pylist(), asked["other_contexts"].to_pylist())]
+            _, place = np.unique(np.concatenate(contexts), return_inverse=True)
+            totals = np.bincount(place, np.concatenate([unpacked(x, np.int64) for x in asked["tables"].to_pylist()])).astype(np.int64)[place]
+            answers = pa.array([packed(x) for x in np.split(totals, np.cumsum([len(x) for x in contexts])[:-1])], pa.binary())
+            yield from pa.table({"bucket": asked["bucket"], "part": asked["part"], "totals": answers, "sums": asked["sums"]}).to_batches()
+    return run
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for sums in batch["sums"].to_pylist():
-            amounts = np.frombuffer(sums, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(amounts))), pa.array(amounts)], ["place", "amount"])
+def single_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sums of all buckets that a task reads, added up, one row for each that is not zero."""
+    amounts = sum(np.frombuffer(sums, np.int64) for batch in batches for sums in batch["sums"].to_pylist())
+    places = np.flatnonzero(amounts)
+    if len(places):
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(amounts[places])], ["place", "amount"])
 
 
 def totals(answers: DataFrame, states: list[dict], frequent: np.ndarray) -> dict:
     """The state over all buckets without the contexts' tables; its size depends on the number of frequent words only."""
-    found = answers.where("sums IS NOT NULL").select("sums").mapInArrow(unpack, "place long, amount long").groupBy("place").agg(F.sum("amount").alias("amount")).toPandas()
+    found = answers.where("sums IS NOT NULL").select("sums").mapInArrow(single_sums, "place long, amount long").groupBy("place").agg(F.sum("amount").alias("amount")).toPandas()
     sums = np.zeros(len(frequent) + 3, np.int64)
     sums[found["place"].to_numpy(np.int64)] = found["amount"].to_numpy(np.int64)
     often, (sent, top_tables, words_seen) = sums[:-3], sums[-3:].tolist()
@@ -233,34 +294,39 @@ def totals(answers: DataFrame, states: list[dict], frequent: np.ndarray) -> dict
             "frequent_sent": often, "frequent_top": top}
 
 
-def score_texts(states: list[dict], frequent: np.ndarray):
+def score_texts(states: list[dict], frequent: np.ndarray, names: Names):
     """Sums over each bucket's tokens, packed by range of texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, known in with_tables(batches, states):
-            bucket, total = Bucket(row, frequent), 0.0
+            bucket, total = Bucket(row, frequent, names), 0.0
             sweeps = list(replay(bucket, known[:-1]))[-AVERAGED:]
             for (_, tables, sent, top), after in zip(sweeps, known[-len(sweeps):]):
                 above = bucket.above(after | {"own": (sent, top)})[bucket.of_word]
                 weight = STRENGTH + DISCOUNT * after["tables"][bucket.context]
                 total = total + (bucket.customers - DISCOUNT * tables + weight * above) / (STRENGTH + known[0]["tables"][bucket.context])
-            held = np.frombuffer(row["held"], np.uint32)
-            seen, place, texts = (np.frombuffer(row[c], k) for c, k in (("seen", np.uint32), ("place", np.uint32), ("texts", np.int64)))
+            held, steps, seen = (unpacked(row[c], np.uint32) for c in ("held", "steps", "seen"))
+            texts, place = np.cumsum(unpacked(row["texts"], np.int64)), np.cumsum(steps, dtype=np.int64)
+            before = np.cumsum(held, dtype=np.int64) - held
+            place -= np.repeat(place[before] - steps[before], held)
             counts = bucket.whole(bucket.counts, known[0]["frequent_sent"])[bucket.of_word]
-            sums = [np.bincount(place, seen * np.repeat(v, held)) for v in (np.log10(total / len(sweeps)), np.log10(counts + 1), counts > 0, np.ones(len(held)))]
+            logs = [np.bincount(place, seen * np.repeat(v, held)) * FRACTION for v in (np.log10(total / len(sweeps)), np.log10(counts + 1))]
+            sums = [np.rint(x).astype(np.int64) for x in (*logs, *(np.bincount(place, seen * np.repeat(v, held)) for v in (counts > 0, np.ones(len(held)))))]
             ranges = texts >> 10
             cuts = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1], [True]]))
             for a, b in zip(cuts, cuts[1:]):
-                packed = np.stack([s[a:b] for s in sums])
-                yield pa.RecordBatch.from_arrays([pa.array([int(ranges[a])]), pa.array([texts[a:b].tobytes()]), pa.array([packed.tobytes()])], ["range", "texts", "sums"])
+                columns = [np.diff(texts[a:b], prepend=ranges[a] << 10), *(s[a:b] for s in sums)]
+                yield pa.RecordBatch.from_arrays([pa.array([int(ranges[a])]), *(pa.array([packed(c)], pa.binary()) for c in columns)], ["range", "texts", *SUMS])
     return run
 
 
 def add_up(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-    texts = np.concatenate([np.frombuffer(x, np.int64) for x in parts["texts"].to_pylist()])
-    sums = np.concatenate([np.frombuffer(x, np.float64).reshape(4, -1) for x in parts["sums"].to_pylist()], axis=1)
+    texts = np.concatenate([np.cumsum(unpacked(x, np.int64)) for x in parts["texts"].to_pylist()]) + (key[0].as_py() << 10)
     number, place = np.unique(texts, return_inverse=True)
-    score, base, known, count = (np.bincount(place, s) for s in sums)
-    return pa.table({"number": number, "score": score, "base": base, "n_known": np.rint(known).astype(np.int64), "n_tokens": np.rint(count).astype(np.int64)})
+    sums = {}
+    for column in SUMS:
+        sums[column] = np.zeros(len(number), np.int64)
+        np.add.at(sums[column], place, np.concatenate([unpacked(x, np.int64) for x in parts[column].to_pylist()]))
+    return pa.table({"number": number, "score": sums["score"] / FRACTION, "base": sums["base"] / FRACTION, "n_known": sums["n_known"], "n_tokens": sums["n_tokens"]})
 
 
 def score(docs: DataFrame, text_col: str = "text", learn_col: str = "learn") -> DataFrame:
@@ -286,12 +352,12 @@ def score(docs: DataFrame, text_col: str = "text", learn_col: str = "learn") ->
     # Another scan may split the rows differently, so their numbers are stored with them.
     rows = scratch.store(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*[f"`{c}`" for c in docs.columns]).alias("row")))
     texts = rows.select("number", F.coalesce(F.col(f"row.`{learn_col}`"), F.lit(False)).alias("learn"), F.col(f"row.`{text_col}`").alias("text"))
-    frequent = frequent_words(texts)
+    frequent, common = usual_words(texts)
+    names = Names(common)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = texts.mapInArrow(deal(frequent, buckets), "bucket int, word binary, lengths binary, context binary, row binary, seen binary, number binary, learned binary")
-    model = scratch.store(dealt.repartitionById(buckets, "bucket").mapInArrow(
-        gather, "bucket int, seed long, word binary, of_word binary, context binary, customers binary, held binary, texts binary, place binary, seen binary"))
-    entries = model.select("bucket", "seed", "word", "of_word", "context", "customers")
+    dealt = texts.mapInArrow(deal(frequent, buckets, names), f"bucket int, {binary(DEALT)}")
+    model = scratch.store(dealt.repartitionById(buckets, "bucket").mapInArrow(gather(names), f"bucket int, seed long, {binary(ENTRIES + HELD)}"), once=True)
+    entries = model.select("bucket", "seed", *ENTRIES)
     states: list[dict] = []
     answers: list[DataFrame] = []
 
@@ -301,12 +367,12 @@ def score(docs: DataFrame, text_col: str = "text", learn_col: str = "learn") ->
         return rows.repartitionById(buckets, "bucket") if answers else rows
 
     for _ in range(SWEEPS + 1):
-        asked = answered(entries).mapInArrow(report(states, frequent, buckets), "part int, bucket int, contexts binary, tables binary, sums binary")
-        answers.append(scratch.store(asked.repartitionById(buckets, "part").mapInArrow(add_tables, "bucket int, part int, totals binary, sums binary")))
+        asked = answered(entries).mapInArrow(report(states, frequent, buckets, names), "part int, bucket int, contexts binary, other_contexts binary, tables binary, sums binary")
+        answers.append(scratch.store(asked.repartitionById(buckets, "part").mapInArrow(add_tables(names), "bucket int, part int, totals binary, sums binary"), once=True))
         states.append(totals(answers[-1], states, frequent))
     # The first state has every customer at a table of its own: the plain counts.
     train_tokens, vocabulary = states[0]["sent"], states[0]["words"]
-    sums = (answered(model).mapInArrow(score_texts(states, frequent), "range long, texts binary, sums binary").groupBy("range")
+    sums = (answered(model).mapInArrow(score_texts(states, frequent, names), f"range long, texts binary, {binary(SUMS)}").groupBy("range")
             .applyInArrow(add_up, "number long, score double, base double, n_known long, n_tokens long"))
     found = sums.select("number", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
                         (F.col("base") - F.col("n_tokens") * float(np.log10(train_tokens + vocabulary))).alias("base_score"), "score")
@@ -314,18 +380,24 @@ def score(docs: DataFrame, text_col: str = "text", learn_col: str = "learn") ->
     return columns.join(found, "number").select(*[F.col(f"column_{i}").alias(c) for i, c in enumerate(kept)], "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the words that make up much of a sample; they are only dealt differently."""
+def usual_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words that make up much of a sample, in order, and of its common words, most frequent first.
+
+    The former are only dealt differently, the latter only written shorter.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for *_, data, offsets in words.slices(batch["text"]):
                 word, seen = np.unique(tokens(data, offsets)[0], return_counts=True)
                 often = seen >= FREQUENT / 2 * seen.sum()
-                yield pa.RecordBatch.from_arrays([pa.array(word[often].view(np.int64)), pa.array(seen[often])], ["word", "seen"])
+                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(seen), pa.array(often)], ["word", "seen", "often"])
 
     rows = texts.count()
-    found = texts.select("text").sample(fraction=min(1.0, SAMPLE_DOCS / max(rows, 1)), seed=7).mapInArrow(count, "word long, seen long").select("word").distinct().toPandas()
-    return np.sort(found["word"].to_numpy(np.int64).view(np.uint64))
+    sample = texts.select("text").sample(fraction=min(1.0, SAMPLE_DOCS / max(rows, 1)), seed=7)
+    found = (sample.mapInArrow(count, "word long, seen long, often boolean").groupBy("word").agg(F.sum("seen").alias("seen"), F.max("often").alias("often"))
+             .orderBy(F.desc("often"), F.desc("seen"), "word").limit(COMMON).toPandas())
+    word, often = found["word"].to_numpy(np.int64).view(np.uint64), found["often"].to_numpy(bool)
+    return np.sort(word[often]), word
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from streamlens.llm.language_model import score
+from streamlens.session import shared_root
 
 SCHEMA = "doc_id long, text string, learn boolean, score string"
 
@@ -71,3 +73,15 @@ def test_scores_stay_with_their_texts_when_later_scans_split_the_files_different
         assert sorted((r.doc_id, r.n_tokens) for r in scored.collect()) == [(i, i + 1) for i in range(60)]
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_tables_take_few_bytes_for_each_token(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(f"w{int(20_000 ** rng.random())}" for _ in range(500)), True, "") for i in range(600)]
+    root = Path(shared_root(spark).removeprefix("file:"))
+    before = set(root.glob("language-model-*"))
+    score(spark.createDataFrame(rows, SCHEMA))
+    folder, = set(root.glob("language-model-*")) - before
+    # The first table has the texts themselves.
+    stored = sum(f.stat().st_size for f in folder.glob("[1-9]*/*.parquet"))
+    assert stored < 5.3 * 600 * 501
