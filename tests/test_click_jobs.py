@@ -60,3 +60,8 @@ def test_reject_counts_do_not_shuffle_the_texts(spark, sf001):
 def test_trending_products_read_each_json_text_once(spark, sf001):
     reads = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
     assert reads(clicks.trending_products(spark, sf001)) == reads(clicks.clicks(spark, sf001)) > 0
+
+
+def test_trending_products_read_only_the_fields_they_need(spark, sf001):
+    plan = clicks.trending_products(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "produceID" in plan and "browserType" not in plan
