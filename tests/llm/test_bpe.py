@@ -1,7 +1,9 @@
 import os
+import random
 import sys
 from unicodedata import ucd_3_2_0
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -37,3 +39,36 @@ def test_every_long_assigned_character(reference):
     differ = [text[1] for text, found in zip(texts, reference.encode_batch(texts, add_special_tokens=False), strict=True)
               if vocabulary.encode(text.encode()) != found.ids]
     assert differ == []
+
+
+def test_equal_words_are_merged_once(reference, monkeypatch):
+    with open(PATH, encoding="utf-8") as file:
+        vocabulary = bpe.load(file.read())
+    merged, merge = [], bpe.merge
+    monkeypatch.setattr(bpe, "merge", lambda symbols, merges: merged.append(tuple(symbols)) or merge(symbols, merges))
+    texts = ["Harbour harbour, (HARBOUR)", "harbour."]
+    found = vocabulary.encode_all(pa.array(texts, pa.large_string())).to_pylist()
+    assert found == [reference.encode(text, add_special_tokens=False).ids for text in texts]
+    assert merged and len(merged) == len(set(merged))
+
+
+def test_many_words_merged_together(spark, reference):
+    # Made-up words of 1 to 90 letters, enough of each length to be merged together.
+    chosen = random.Random(5)
+    texts = [" ".join("".join(chosen.choices("aeinrst\u00e9\u4e2d", k=size)) for size in range(1, 91)) for _ in range(60)]
+    texts[7] += "<|endoftext|>"
+    rows = bpe.encode(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), PATH, decoded=True).collect()
+    for row in rows:
+        expected = reference.encode(row.text, add_special_tokens=False).ids
+        assert row.ids == expected
+        assert row.decoded == reference.decode(expected, skip_special_tokens=False)
+    assert len(rows) == len(texts)
+
+
+def test_every_long_assigned_character_among_many_texts(reference):
+    with open(PATH, encoding="utf-8") as file:
+        vocabulary = bpe.load(file.read())
+    texts = [f"a{chr(c)}B" for c in range(sys.maxunicode + 1) if ucd_3_2_0.category(chr(c)) not in ("Cn", "Cs")]
+    found = vocabulary.encode_all(pa.array(texts, pa.large_string())).to_pylist()
+    assert found == [x.ids for x in reference.encode_batch(texts, add_special_tokens=False)]
+    assert vocabulary.encode_all(pa.array(["", " "], pa.large_string())).to_pylist() == [[], []]
